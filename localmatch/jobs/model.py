@@ -53,7 +53,8 @@ def recommend_hybrid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def route_and_rank(t: Tables, requests: DataFrame, model: DataFrame | None,
-                   as_of: dt.datetime = ia.DEFAULT_AS_OF, enabled: bool = False) -> DataFrame:
+                   as_of: dt.datetime = ia.DEFAULT_AS_OF, enabled: bool = False,
+                   provider_side: DataFrame | None = None) -> DataFrame:
     """Hybrid pages for requests that may use the model, content pages for the rest.
 
     The routing decision is two scalars (the gate and the number of model
@@ -67,11 +68,12 @@ def route_and_rank(t: Tables, requests: DataFrame, model: DataFrame | None,
         use_hybrid = bool(gate) and n_users >= MIN_MODEL_USERS
     if not use_hybrid:
         content = recommend_content(requests, t.provider_profiles, t.services, t.service_requests,
-                                    t.service_categories)
+                                    t.service_categories, provider_side=provider_side)
         return hybrid.combine(content, None)
     with_user = F.col("user_id").isNotNull()
     content = recommend_content(requests.filter(~with_user), t.provider_profiles, t.services,
-                                t.service_requests, t.service_categories)
+                                t.service_requests, t.service_categories,
+                                provider_side=provider_side)
     hyb = hybrid.recommend_hybrid(requests.filter(with_user), t.provider_profiles, t.services,
                                   t.service_requests, model)
     return hybrid.combine(content, hyb)
