@@ -15,7 +15,10 @@ from localmatch.functions.json import has_certificates_array, has_certificates_t
 from localmatch.functions.scoring import content_quality
 from localmatch.functions.skills import certificate_skills
 
-EMPTY_STRINGS = F.array().cast("array<string>")
+
+
+def empty_strings():
+    return F.array().cast("array<string>")
 
 
 def eligible_providers(providers: DataFrame) -> DataFrame:
@@ -231,7 +234,7 @@ def _feature_batch(
             "latitude",
             "longitude",
             "certificate_skills",
-            F.coalesce("employee_skills", EMPTY_STRINGS).alias("employee_skills"),
+            F.coalesce("employee_skills", empty_strings()).alias("employee_skills"),
         )
     )
 
@@ -256,7 +259,7 @@ def provider_skills(providers: DataFrame, employees: DataFrame) -> DataFrame:
     skills = F.array_sort(
         F.array_union(
             certificate_skills(F.col("certificates")),
-            F.coalesce("employee_skills", EMPTY_STRINGS),
+            F.coalesce("employee_skills", empty_strings()),
         )
     )
     return (
