@@ -17,10 +17,17 @@ and the exact distance filter runs on those candidates only.
 * Points are keyed from their canonical position on the sphere, so even a
   latitude past 90 (a swapped coordinate) lands in the right cell.
 
-Dense cities make some cells hot. The join is a shuffle join on the cell
-key, and adaptive query execution splits skewed cell partitions at run time;
-``salt`` additionally spreads every cell over that many sub-keys when one
-cell must be split up front.
+The join's output (every candidate pair) is far larger than its inputs, so
+its parallelism is set explicitly from the cluster, not left to adaptive
+coalescing, which would size it by the small inputs:
+
+* when the provider side holds at most ``broadcast_max_rows`` cell rows (a
+  counted, checked bound) it is broadcast and the request cells are spread
+  round-robin over ``partitions`` tasks;
+* otherwise both sides are hash-partitioned on the cell key plus a salt:
+  every provider falls in one of ``salt`` sub-keys of its cell and the
+  request cells are repeated for each, so a dense city's cell is split over
+  ``salt`` tasks instead of landing on one.
 """
 
 from __future__ import annotations
@@ -34,6 +41,7 @@ from localmatch.functions.geo import (
     EARTH_RADIUS_KM,
     MEAN_EARTH_RADIUS_KM,
     canonical_point,
+    clamp_unit,
     cosine_law_km,
     geodesic_km,
     haversine_km,
@@ -143,6 +151,36 @@ def request_cells(
 _KEY = ["_level", "_row", "_col"]
 
 
+_TRIG_R = ("_r_sin", "_r_cos", "_r_lat", "_r_lng")
+_TRIG_P = ("_p_sin", "_p_cos", "_p_lat", "_p_lng")
+
+
+def _with_trig(df: DataFrame, lat: str, lng: str, names: tuple[str, ...]) -> DataFrame:
+    """Per-point latitude and longitude in radians and the latitude's sin and cos.
+
+    Computed once per point, so each candidate pair costs one or two trig
+    calls instead of five.
+    """
+    p = F.radians(F.col(lat))
+    return (
+        df.withColumn(names[0], F.sin(p))
+        .withColumn(names[1], F.cos(p))
+        .withColumn(names[2], p)
+        .withColumn(names[3], F.radians(F.col(lng)))
+    )
+
+
+def _pair_distance(method: str) -> Column:
+    """The same distance as the column functions, from both sides' precomputed terms."""
+    rs, rc, rp, rl = (F.col(c) for c in _TRIG_R)
+    ps, pc, pp, pl = (F.col(c) for c in _TRIG_P)
+    if method == "cosine":
+        c = rs * ps + rc * pc * F.cos(pl - rl)
+        return F.lit(EARTH_RADIUS_KM) * F.acos(clamp_unit(c))
+    a = F.pow(F.sin((pp - rp) / 2), 2) + rc * pc * F.pow(F.sin((pl - rl) / 2), 2)
+    return F.lit(2.0 * MEAN_EARTH_RADIUS_KM) * F.asin(F.sqrt(clamp_unit(a)))
+
+
 def _distance(method: str, lat1, lng1, lat2, lng2) -> tuple[Column, float, float]:
     """(distance, sphere radius used for the cover, relative pad of the cover)."""
     if method == "cosine":
@@ -165,7 +203,9 @@ def radius_join(
     request_lng: str = "lng",
     provider_lat: str = "latitude",
     provider_lng: str = "longitude",
-    salt: int = 1,
+    salt: int = 8,
+    broadcast_max_rows: int = 2_000_000,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Every (request, provider) pair with ``distance_km <= radius``, each once.
 
@@ -175,23 +215,34 @@ def radius_join(
     ``geodesic`` (WGS84).
     """
     radius = F.col("radius") if radius_km is None else radius_km
-    dist, earth_r, pad = _distance(
-        method,
-        F.col(request_lat),
-        F.col(request_lng),
-        F.col(provider_lat),
-        F.col(provider_lng),
-    )
+    _, earth_r, pad = _distance(method, F.lit(0.0), F.lit(0.0), F.lit(0.0), F.lit(0.0))
     rq = requests.withColumn("_radius_km", radius.cast("double"))
     rc = request_cells(rq, F.col("_radius_km"), request_lat, request_lng, earth_r, pad)
     pc = provider_cells(providers, provider_lat, provider_lng)
+    helpers: list[str] = []
+    if method in ("cosine", "haversine"):
+        rc = _with_trig(rc, request_lat, request_lng, _TRIG_R)
+        pc = _with_trig(pc, provider_lat, provider_lng, _TRIG_P)
+        dist = _pair_distance(method)
+        helpers = [*_TRIG_R, *_TRIG_P]
+    else:
+        dist, _, _ = _distance(method, F.col(request_lat), F.col(request_lng),
+                               F.col(provider_lat), F.col(provider_lng))
     key = list(_KEY)
-    if salt > 1:
-        pc = pc.withColumn("_salt", F.pmod(F.xxhash64(*providers.columns), F.lit(salt)))
-        rc = rc.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
-        key.append("_salt")
-    pairs = rc.join(pc, key, "inner").withColumn("distance_km", dist)
-    return pairs.filter(F.col("distance_km") <= F.col("_radius_km")).drop(*key, "_radius_km")
+    spark = requests.sparkSession
+    if partitions is None:
+        partitions = max(spark.sparkContext.defaultParallelism * 4,
+                         int(spark.conf.get("spark.sql.shuffle.partitions")))
+    if providers.count() * len(CELL_SIZES_DEG) <= broadcast_max_rows:
+        joined = rc.repartition(partitions).join(F.broadcast(pc), key, "inner")
+    else:
+        if salt > 1:
+            pc = pc.withColumn("_salt", F.pmod(F.xxhash64(*providers.columns), F.lit(salt)))
+            rc = rc.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
+            key.append("_salt")
+        joined = rc.repartition(partitions, *key).join(pc.repartition(partitions, *key), key, "inner")
+    pairs = joined.withColumn("distance_km", dist)
+    return pairs.filter(F.col("distance_km") <= F.col("_radius_km")).drop(*key, "_radius_km", *helpers)
 
 
 def angular_radius_deg(radius_km: float, earth_radius_km: float = EARTH_RADIUS_KM) -> float:

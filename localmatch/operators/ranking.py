@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Largest literal rank bound for which Spark plans a group-limited window.
+GROUP_LIMIT_MAX = 1000
+
+
 def rank_page(
     scored: DataFrame,
     order: list[Column],
@@ -14,11 +18,18 @@ def rank_page(
     limit: str = "limit",
     tiebreak: str = "provider_id",
     salt: int = 8,
+    max_bound: int | None = None,
 ) -> DataFrame:
     """Rank candidates per request and keep ranks ``offset + 1 .. offset + limit``.
 
     Adds ``rank`` (from 1) and ``total`` (the candidate count before paging).
 
+    When ``max_bound`` (the largest ``offset + limit`` of the requests) is
+    known and at most ``GROUP_LIMIT_MAX``, the rank filter is a literal and
+    Spark plans a group-limited window: every map task keeps only its best
+    ``max_bound`` rows per request before the shuffle, so the candidate
+    pairs are never shuffled. The totals come from a partial aggregate.
+
     A request in a dense city can have a very large candidate list, so the
     ranking runs in two steps instead of sorting each request's list in one
     task: candidates are spread over ``salt`` sub-groups by a hash of the
@@ -30,6 +41,15 @@ def rank_page(
     plan is evaluated once.
     """
     bound = F.col(offset) + F.col(limit)
+    if max_bound is not None and max_bound <= GROUP_LIMIT_MAX:
+        w = Window.partitionBy(key).orderBy(*order)
+        top = (
+            scored.withColumn("rank", F.row_number().over(w).cast("int"))
+            .filter(F.col("rank") <= F.lit(max(1, max_bound)))
+            .filter((F.col("rank") > F.col(offset)) & (F.col("rank") <= bound))
+        )
+        totals = scored.groupBy(key).agg(F.count(F.lit(1)).cast("bigint").alias("total"))
+        return top.join(totals, key)
     sub = F.pmod(F.xxhash64(F.col(tiebreak)), F.lit(salt))
     w1 = Window.partitionBy(key, "_sub").orderBy(*order)
     w1_all = w1.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -40,6 +40,9 @@ def test_grid_join_equals_brute_force(spark, method, fn):
     rq = spark.createDataFrame(reqs, "request_id long, lat double, lng double, radius int")
     pv = spark.createDataFrame(provs, "provider_id long, latitude double, longitude double")
     got = {(r["request_id"], r["provider_id"]) for r in radius_join(rq, pv, method=method).collect()}
+    shuffled = {(r["request_id"], r["provider_id"])
+                for r in radius_join(rq, pv, method=method, broadcast_max_rows=0).collect()}
+    assert shuffled == got
     brute = (
         rq.crossJoin(pv)
         .withColumn("d", fn("lat", "lng", "latitude", "longitude"))
@@ -62,7 +65,8 @@ def test_salted_join_equals_unsalted(spark):
     pv = spark.createDataFrame([(i, 40.0 + i * 0.0005, -74.0 + i * 0.0001) for i in range(300)],
                                "provider_id long, latitude double, longitude double")
     a = {tuple(r) for r in radius_join(rq, pv).select("request_id", "provider_id").collect()}
-    b = {tuple(r) for r in radius_join(rq, pv, salt=4).select("request_id", "provider_id").collect()}
+    b = {tuple(r) for r in radius_join(rq, pv, salt=4, broadcast_max_rows=0)
+         .select("request_id", "provider_id").collect()}
     assert a == b and len(a) > 1000
 
 
