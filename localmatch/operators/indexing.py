@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from localmatch.sources.store import work_root
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
 
@@ -16,6 +18,7 @@ def dense_index(df: DataFrame, order: list[Column], out: str = "idx") -> DataFra
     partition, however large the table) give each partition's offset. The
     sorted, numbered rows are checkpointed so both passes see one ordering.
     """
+    work_root(df.sparkSession)
     numbered = (
         df.orderBy(*order)
         .withColumn("_pid", F.spark_partition_id())

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from localmatch.sources.schemas import PROVIDER_PROFILES
+from localmatch.sources.store import work_root
 
 DEFAULT_AS_OF = dt.datetime(2026, 12, 1)
 
@@ -54,6 +55,7 @@ def insert_if_absent(target_path: str, rows: DataFrame, key: str = "id") -> int:
     Returns the number of rows appended.
     """
     spark = rows.sparkSession
+    work_root(spark)
     target = spark.read.parquet(target_path)
     new_rows = rows_to_insert(target, rows, key).select(*target.columns)
     # Materialise the rows before appending: the anti-join reads the target

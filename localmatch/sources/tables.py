@@ -97,6 +97,12 @@ class Tables:
     root: str
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
+    def __post_init__(self) -> None:
+        # Jobs store intermediate results with checkpoint(); resolve where.
+        from localmatch.sources.store import work_root
+
+        work_root(self.spark)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLES:
             raise AttributeError(name)
