@@ -34,7 +34,10 @@ def standin_model(embeddings: DataFrame, users: DataFrame, providers: DataFrame)
     ``u mod 5 = 4``; biases are 0. Ids without a vector are not in the model.
     """
     e = embeddings.count()
-    vecs = embeddings.select("vec_id", F.col("embedding").alias("factors"))
+    # A null vector is no vector: ids mapped to it stay outside the model.
+    vecs = embeddings.filter(F.col("embedding").isNotNull()).select(
+        "vec_id", F.col("embedding").alias("factors")
+    )
     user_side = users.select(F.col("id")).filter(F.pmod("id", F.lit(5)) != 4).withColumn(
         "vec_id", F.lit(e - 1) - F.pmod("id", F.lit(e))
     )
@@ -47,7 +50,7 @@ def standin_model(embeddings: DataFrame, users: DataFrame, providers: DataFrame)
 
 
 def user_factors(model: DataFrame) -> DataFrame:
-    return model.filter(F.col("kind") == "user").select(
+    return model.filter((F.col("kind") == "user") & F.col("factors").isNotNull()).select(
         F.col("id").alias("user_id"),
         as_double("factors").alias("user_vec"),
         F.col("bias").cast("double").alias("user_bias"),
@@ -55,7 +58,7 @@ def user_factors(model: DataFrame) -> DataFrame:
 
 
 def item_factors(model: DataFrame) -> DataFrame:
-    return model.filter(F.col("kind") == "item").select(
+    return model.filter((F.col("kind") == "item") & F.col("factors").isNotNull()).select(
         F.col("id").alias("item_id"),
         as_double("factors").alias("item_vec"),
         F.col("bias").cast("double").alias("item_bias"),

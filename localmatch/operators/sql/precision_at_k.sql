@@ -29,11 +29,11 @@ strength AS (
 e AS (SELECT count(*) AS n FROM embeddings),
 uv AS (
     SELECT u.id AS user_id, x.embedding AS v FROM users u CROSS JOIN e
-    JOIN embeddings x ON x.vec_id = e.n - 1 - (u.id % e.n) WHERE u.id % 5 <> 4
+    JOIN embeddings x ON x.vec_id = e.n - 1 - (u.id % e.n) WHERE u.id % 5 <> 4 AND x.embedding IS NOT NULL
 ),
 iv AS (
     SELECT p.id AS item_id, x.embedding AS v FROM provider_profiles p CROSS JOIN e
-    JOIN embeddings x ON x.vec_id = p.id % e.n WHERE p.id % 7 <> 6
+    JOIN embeddings x ON x.vec_id = p.id % e.n WHERE p.id % 7 <> 6 AND x.embedding IS NOT NULL
 ),
 known AS (SELECT DISTINCT s.user_id FROM strength s JOIN uv ON uv.user_id = s.user_id),
 scores AS (
