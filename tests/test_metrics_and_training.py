@@ -101,3 +101,17 @@ def test_trained_model_beats_popularity_on_planted_clusters(spark):
     assert [e for e, _ in fit.history] == [5, 10]
     factors = fit.model.select(F.explode("factors").alias("x"))
     assert factors.filter(F.isnan("x") | F.col("x").isNull()).count() == 0
+
+
+def test_daily_training_stops_without_enough_data(spark, sf0001, tmp_path_factory):
+    import os
+
+    from localmatch.jobs.training import train_hybrid_model
+    from localmatch.sources.store import VersionedTable
+    from localmatch.sources.tables import Tables
+
+    store = VersionedTable(spark, os.path.join(str(tmp_path_factory.mktemp("models")), "m"))
+    row = train_hybrid_model(spark, Tables(spark, sf0001), store, minimum=10**9).first()
+    assert row["trained"] is False and row["version"] is None and row["precision"] is None
+    assert row["interactions"] > 0
+    assert store.latest() is None
