@@ -32,8 +32,6 @@ coalescing, which would size it by the small inputs:
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -243,7 +241,3 @@ def radius_join(
         joined = rc.repartition(partitions, *key).join(pc.repartition(partitions, *key), key, "inner")
     pairs = joined.withColumn("distance_km", dist)
     return pairs.filter(F.col("distance_km") <= F.col("_radius_km")).drop(*key, "_radius_km", *helpers)
-
-
-def angular_radius_deg(radius_km: float, earth_radius_km: float = EARTH_RADIUS_KM) -> float:
-    return math.degrees(radius_km / earth_radius_km)
