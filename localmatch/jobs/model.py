@@ -54,7 +54,8 @@ def recommend_hybrid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def route_and_rank(t: Tables, requests: DataFrame, model: DataFrame | None,
                    as_of: dt.datetime = ia.DEFAULT_AS_OF, enabled: bool = False,
-                   provider_side: DataFrame | None = None) -> DataFrame:
+                   provider_side: DataFrame | None = None,
+                   gate_minimum: int = 1000) -> DataFrame:
     """Hybrid pages for requests that may use the model, content pages for the rest.
 
     The routing decision is two scalars (the gate and the number of model
@@ -63,7 +64,7 @@ def route_and_rank(t: Tables, requests: DataFrame, model: DataFrame | None,
     """
     use_hybrid = False
     if enabled and model is not None:
-        gate = ia.hybrid_gate(t.service_requests, as_of, (True,)).first()["gate"]
+        gate = ia.hybrid_gate(t.service_requests, as_of, (True,), minimum=gate_minimum).first()["gate"]
         n_users = model.filter(F.col("kind") == "user").count()
         use_hybrid = bool(gate) and n_users >= MIN_MODEL_USERS
     if not use_hybrid:

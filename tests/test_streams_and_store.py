@@ -95,3 +95,23 @@ def test_partial_refresh_equals_full(spark, sf0001):
     mt.refresh_provider_features(store, t.provider_profiles, t.services, t.service_requests, ids)
     partial = store.read(mt.SNAPSHOT_PART).drop("version")
     assert_frames_match(partial, full.toPandas(), ["provider_id"])
+
+
+def test_open_gate_routes_requests_with_a_user_to_hybrid(spark, sf0001):
+    from localmatch.operators.requests import valid_requests
+    from localmatch.plans.content import recommend_content
+    from localmatch.plans.hybrid import recommend_hybrid
+
+    t = Tables(spark, sf0001)
+    req = valid_requests(t.search_requests)
+    model = model_jobs.standin(t)
+    routed = model_jobs.route_and_rank(t, req, model, enabled=True, gate_minimum=0)
+    with_user = req.filter(F.col("user_id").isNotNull())
+    hyb = recommend_hybrid(with_user, t.provider_profiles, t.services, t.service_requests, model)
+    content = recommend_content(req.filter(F.col("user_id").isNull()), t.provider_profiles,
+                                t.services, t.service_requests, t.service_categories)
+    assert routed.filter("model_used = 'hybrid'").count() == hyb.count() > 0
+    assert routed.filter("model_used = 'content_based'").count() == content.count() > 0
+    assert routed.filter("model_used = 'content_based' AND cf_score IS NOT NULL").count() == 0
+    closed = model_jobs.route_and_rank(t, req, model, enabled=True)
+    assert closed.filter("model_used = 'hybrid'").count() == 0
