@@ -67,6 +67,7 @@ def test_skills_from_text_unicode_boundaries(spark):
 
 
 def test_certificate_skills_wrapped_form(spark):
+    # Certificates made up for the test.
     certs = (
         '{"certificates": [{"name": "Licensed Plumber", "skills": ["Pipe Installation", "Leak Repair"]},'
         ' {"name": "Electrical Safety", "description": "Certified wiring professional"}]}'
@@ -76,6 +77,7 @@ def test_certificate_skills_wrapped_form(spark):
                           "plumber", "plumbing", "professional", "safety", "wiring"])
 
 
+# Certificate texts made up for the test, malformed ones included on purpose.
 @pytest.mark.parametrize(
     "certs,expected",
     [
@@ -107,6 +109,7 @@ def test_certificate_flags(spark, text, truthy, array):
     assert one(spark, has_certificates_array(col)) is array
 
 
+# Activity metadata made up for the test, malformed ones included on purpose.
 @pytest.mark.parametrize(
     "meta,pid,text",
     [

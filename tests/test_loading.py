@@ -49,6 +49,8 @@ def test_insert_if_absent_appends_once(spark):
     base.write.parquet(target)
     after = "struct<category string, business_name string, latitude double, longitude double, " \
             "status string, is_approved boolean, certificates string, employee_count int, is_active boolean>"
+    # A made-up change feed: an insert of an existing id, two inserts of one
+    # new id arriving out of order, and an update.
     changes = spark.createDataFrame(
         [
             (1, 1, "insert", "2026-10-01 00:00:00", ("X", "old id", None, None, "active", None, None, 1, True)),
