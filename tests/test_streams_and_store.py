@@ -115,3 +115,37 @@ def test_open_gate_routes_requests_with_a_user_to_hybrid(spark, sf0001):
     assert routed.filter("model_used = 'content_based' AND cf_score IS NOT NULL").count() == 0
     closed = model_jobs.route_and_rank(t, req, model, enabled=True)
     assert closed.filter("model_used = 'hybrid'").count() == 0
+
+
+def test_reuse_decisions_equal_sequential_replay(spark):
+    import datetime as dt
+    import random
+
+    from localmatch.plans.maintenance import decide_reuse
+
+    # Made-up request times for three keys: one busy key, one with long gaps,
+    # and one whose answers are always empty.
+    rng = random.Random(11)
+    base = dt.datetime(2026, 11, 1)
+    rows, rid = [], 0
+    for key, step, nonempty_share in [("busy", 40, 0.7), ("sparse", 400, 1.0), ("empty", 60, 0.0)]:
+        t = 0
+        for _ in range(150):
+            t += rng.randint(0, step)
+            rid += 1
+            rows.append((key, rid, base + dt.timedelta(seconds=t), rng.random() < nonempty_share))
+    df = spark.createDataFrame(rows, "k string, request_id long, submitted_at timestamp_ntz, nonempty boolean")
+    got = {r["request_id"]: (r["cache_hit"], r["source_request_id"])
+           for r in decide_reuse(df, ["k"]).collect()}
+    expected = {}
+    for key in {r[0] for r in rows}:
+        stamp = owner = None
+        for _, req, ts, nonempty in sorted((r for r in rows if r[0] == key), key=lambda r: (r[2], r[1])):
+            if stamp is not None and 0 <= (ts - stamp).total_seconds() < 300:
+                expected[req] = (True, owner)
+            else:
+                expected[req] = (False, req)
+                if nonempty:
+                    stamp, owner = ts, req
+    assert got == expected
+    assert sum(hit for hit, _ in got.values()) > 50
