@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from localmatch.operators.requests import validate_requests
+from localmatch.operators.requests import valid_requests, validate_requests
 from localmatch.plans.content import recommend_content
 from localmatch.sources.store import new_run_dir, write_table
 from localmatch.sources.tables import Tables
@@ -25,7 +25,6 @@ def recommend_content_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         checked.filter("NOT is_valid").select("request_id", "errors"),
         os.path.join(out, "rejected"),
     )
-    valid = checked.filter("is_valid")
-    pages = recommend_content(valid, t.provider_profiles, t.services, t.service_requests,
-                              t.service_categories)
+    pages = recommend_content(valid_requests(t.search_requests), t.provider_profiles, t.services,
+                              t.service_requests, t.service_categories)
     return write_table(pages, os.path.join(out, "pages"))

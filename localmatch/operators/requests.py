@@ -62,8 +62,26 @@ def validate_requests(requests: DataFrame, limits: RequestLimits = RequestLimits
 
 
 def valid_requests(requests: DataFrame, limits: RequestLimits = RequestLimits()) -> DataFrame:
-    """Only the valid requests, with defaults applied."""
-    return validate_requests(requests, limits).filter("is_valid").drop("errors", "is_valid")
+    """Only the valid requests, with defaults applied.
+
+    The same rules as ``validate_requests``, written as plain predicates so
+    the coordinate bounds are pushed into the Parquet scan.
+    """
+    radius = F.coalesce(F.col("radius"), F.lit(limits.default_radius))
+    limit = F.coalesce(F.col("limit"), F.lit(limits.default_limit))
+    offset = F.coalesce(F.col("offset"), F.lit(limits.default_offset))
+    kept = requests.filter(
+        F.col("lat").isNotNull()
+        & (F.col("lat") >= -90.0)
+        & (F.col("lat") <= 90.0)
+        & F.col("lng").isNotNull()
+        & (F.col("lng") >= -180.0)
+        & (F.col("lng") <= 180.0)
+        & radius.between(limits.min_radius, limits.max_radius)
+        & limit.between(limits.min_limit, limits.max_limit)
+        & (offset >= 0)
+    )
+    return validate_requests(kept, limits).drop("errors", "is_valid")
 
 
 def normalize_locations(requests: DataFrame) -> DataFrame:
