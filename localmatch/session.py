@@ -2,20 +2,20 @@
 
 Pandas UDF stages run library functions on executors, which must import
 this package. ``ship_package`` zips the installed package once per Spark
-application, under the session's working folder, and adds it with
-``addPyFile`` so Spark distributes it to every executor.
+application into a temporary file of the driver and adds it with
+``addPyFile``; Spark serves that file to every executor, so no folder has to
+be shared and the checkpoint folder can be in any file system.
 """
 
 from __future__ import annotations
 
 import os
+import tempfile
 import threading
 import zipfile
 
 from pyspark.sql import SparkSession
 
-from localmatch.sources.store import new_run_dir
-
 _LOCK = threading.Lock()
 _SHIPPED: set[str] = set()
 
@@ -26,8 +26,7 @@ def ship_package(spark: SparkSession) -> None:
         if app in _SHIPPED:
             return
         package_dir = os.path.dirname(os.path.abspath(__file__))
-        out_dir = new_run_dir(spark, "package")
-        os.makedirs(out_dir, exist_ok=True)
+        out_dir = os.path.realpath(tempfile.mkdtemp(prefix="localmatch-package-"))
         archive = os.path.join(out_dir, "localmatch.zip")
         with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
             for folder, _, files in os.walk(package_dir):
