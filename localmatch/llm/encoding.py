@@ -9,6 +9,7 @@ whole, so the ids always equal those of ``Tokenizer.encode`` on the full text.
 from __future__ import annotations
 
 import os
+import string
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -33,7 +34,7 @@ class TextEncoder:
         self._feed = self._encode_all(["\n"])[0]
         self._border = "\n" if self._feed else " \x01 "
         self._border_id = np.frombuffer(self._encode_all([self._border])[0], dtype="<u4")[-1]
-        self._ends = {mark: self._encode_all([mark])[0] for mark in ".,"}
+        self._ends: dict[str, bytes] = {}
         self._known: dict[str, bytes | None] = {}
 
     @staticmethod
@@ -70,21 +71,30 @@ class TextEncoder:
     def _learn(self, words: set[str]) -> None:
         known, feed, ends = self._known, self._feed, self._ends
         known.update(dict.fromkeys(words))
-        alone = [
-            w
-            for w in words
-            if len(w) > 1 and w[0] in " \n" and not w[1].isspace() and not w[-1].isspace()
-        ]
-        # A full stop or comma after letters is a token of its own.
-        ended = {w for w in alone if w[-1] in ends and w[1:-1].isalpha()}
-        stems = {w[:-1] for w in ended if known.get(w[:-1]) is None}
-        stems.update(w for w in alone if w not in ended)
+        stems: set[str] = set()
+        ended: list[tuple[str, str]] = []
+        for word in words:
+            if len(word) < 2 or word[0] not in " \n" or word[1].isspace() or word[-1].isspace():
+                continue
+            # Punctuation after letters is made of tokens of its own.
+            stem = word.rstrip(string.punctuation)
+            if len(stem) < len(word) and stem[1:].isalpha():
+                ended.append((word, stem))
+                if known.get(stem) is None:
+                    stems.add(stem)
+            else:
+                stems.add(word)
         spaced = [w for w in stems if w[0] == " "]
         known.update(zip(spaced, self._encode_words(spaced), strict=True))
         fed = [w for w in stems if w[0] == "\n"]
         bare = self._encode_words([w[1:] for w in fed])
         known.update(zip(fed, [feed + ids for ids in bare], strict=True))
-        known.update({w: known[w[:-1]] + ends[w[-1]] for w in ended})
+        tails = list({word[len(stem) :] for word, stem in ended} - ends.keys())
+        if len(ends) + len(tails) > WORDS_KEPT // 10:
+            ends.clear()
+            tails = list({word[len(stem) :] for word, stem in ended})
+        ends.update(zip(tails, self._encode_all(tails), strict=True))
+        known.update({word: known[stem] + ends[word[len(stem) :]] for word, stem in ended})
 
     def encode(self, texts: list[str]) -> list[bytes]:
         # "a b\nc" becomes "\na", " b", "\nc".
