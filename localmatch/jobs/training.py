@@ -95,6 +95,13 @@ def training_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def named_features(index: DataFrame, features: DataFrame) -> DataFrame:
+    """The feature matrix used in training, by item id instead of index."""
+    items = index.filter(F.col("kind") == "item")
+    items = items.select(F.col("idx").alias("item_idx"), F.col("id").alias("item_id"))
+    return features.join(items, "item_idx").select("item_id", "feature", "weight")
+
+
 def train_hybrid_model(spark: SparkSession, t: Tables, store: VersionedTable,
                        params: TrainParams = TrainParams(), minimum: int = 1000) -> DataFrame:
     """The daily job: train and publish a version when there is enough data."""
@@ -107,15 +114,10 @@ def train_hybrid_model(spark: SparkSession, t: Tables, store: VersionedTable,
             "precision double",
         )
     fit = fit_and_evaluate(s, index, ifm, params)
-    item_feats = ifm.join(
-        index.filter(F.col("kind") == "item").select(F.col("idx").alias("item_idx"),
-                                                     F.col("id").alias("item_id")),
-        "item_idx",
-    ).select("item_id", "feature", "weight")
     version = mt.save_model(
         store,
         fit.model,
-        item_feats,
+        named_features(index, ifm),
         params={"components": params.components, "learning_rate": params.learning_rate,
                 "epochs": params.epochs, "precision": fit.precision,
                 "popularity_precision": fit.popularity},
@@ -155,8 +157,8 @@ def train_and_evaluate_model_job(spark: SparkSession, tables_dir: str) -> DataFr
     ifm = ia.item_feature_matrix(index, tags).checkpoint(eager=True)
     fit = fit_and_evaluate(pairs, index, ifm)
     store = VersionedTable(spark, os.path.join(new_run_dir(spark, "second_model"), "models"))
-    mt.save_model(store, fit.model, params={"precision": fit.precision,
-                                            "popularity_precision": fit.popularity})
+    mt.save_model(store, fit.model, named_features(index, ifm),
+                  params={"precision": fit.precision, "popularity_precision": fit.popularity})
     return spark.createDataFrame(
         [(True, summ["users"], summ["items"], summ["interactions"], fit.precision)], result_schema
     )

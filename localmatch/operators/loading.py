@@ -15,8 +15,9 @@ DEFAULT_AS_OF = dt.datetime(2026, 12, 1)
 
 def in_window(ts: str, as_of: dt.datetime, days: int) -> Column:
     """``as_of - days < ts <= as_of``: the lower bound is strict, nulls excluded."""
-    hi = F.lit(as_of).cast("timestamp_ntz")
-    lo = F.lit(as_of - dt.timedelta(days=days)).cast("timestamp_ntz")
+    # Text literals: a datetime would pass through the session's time zone.
+    hi = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
+    lo = F.lit((as_of - dt.timedelta(days=days)).isoformat(sep=" ")).cast("timestamp_ntz")
     return (F.col(ts) > lo) & (F.col(ts) <= hi)
 
 

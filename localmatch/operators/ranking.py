@@ -40,7 +40,7 @@ def rank_page(
     is exact. The totals ride along in the first step, so the candidate
     plan is evaluated once.
     """
-    bound = F.col(offset) + F.col(limit)
+    bound = F.col(offset).cast("long") + F.col(limit)
     if max_bound is not None and max_bound <= GROUP_LIMIT_MAX:
         w = Window.partitionBy(key).orderBy(*order)
         top = (

@@ -20,7 +20,7 @@ from localmatch.operators.interactions import DEFAULT_AS_OF
 from localmatch.operators.requests import validate_requests
 from localmatch.plans.content import content_providers
 from localmatch.sources.schemas import SEARCH_REQUESTS
-from localmatch.sources.store import write_table
+from localmatch.sources.store import VersionedTable, write_table
 from localmatch.sources.tables import Tables
 from localmatch.streaming.sinks import BatchSink, read_table_stream
 
@@ -39,13 +39,14 @@ def recommend_stream(spark: SparkSession, tables_dir: str, out_dir: str,
     t = Tables(spark, tables_dir)
     answers = BatchSink(spark, os.path.join(out_dir, "answers"))
     rejected = BatchSink(spark, os.path.join(out_dir, "rejected"))
-    side_path = os.path.join(out_dir, "provider_side")
-    try:
-        provider_side = spark.read.parquet(side_path)
-    except Exception:
-        provider_side = write_table(
-            content_providers(t.provider_profiles, t.services, t.service_requests), side_path
-        )
+    # A version counts once it is complete, so an interrupted first run is repaired.
+    sides = VersionedTable(spark, os.path.join(out_dir, "provider_side"))
+    if sides.latest() is None:
+        version, folder = sides.begin()
+        side = content_providers(t.provider_profiles, t.services, t.service_requests)
+        write_table(side, os.path.join(folder, "side"))
+        sides.publish(version, folder)
+    provider_side = sides.read("side").drop("version")
     model = standin(t)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -17,15 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from localmatch.sources.tables import table_path
+
 
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType,
                       files_per_batch: int = 1) -> DataFrame:
-    """A file stream over the Parquet file(s) of table ``name`` in ``tables_dir``."""
+    """A file stream over table ``name`` in ``tables_dir``: one file, or a folder of part files."""
+    # A plain path has to be a folder; a pattern, here of one letter, may also be a file.
+    path = table_path(tables_dir, name)
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(tables_dir)
+        .parquet(f"{path[:-1]}[{path[-1]}]")
     )
 
 
