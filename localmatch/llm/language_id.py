@@ -60,24 +60,30 @@ def trigram_frequencies(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
 
 
-def fit_machine(x: np.ndarray, positive: np.ndarray, rounds: int = 150) -> tuple[np.ndarray, float]:
-    """A linear support vector machine (squared hinge loss, L2) by accelerated descent."""
-    center, spread = x.mean(axis=0), x.std(axis=0) + 1e-4
-    z = np.hstack([(x - center) / spread, np.ones((len(x), 1), dtype=np.float32)])
-    z /= np.sqrt(x.shape[1])
+def fit_machine(z: np.ndarray, positive: np.ndarray, rounds: int = 150) -> tuple[np.ndarray, float]:
+    """A linear support vector machine (squared hinge loss, L2) by accelerated descent.
+
+    ``z`` is standardised in place, so that no second copy of the sample exists.
+    """
+    center = z.mean(axis=0)
+    spread = np.sqrt(np.maximum(np.einsum("ij,ij->j", z, z) / len(z) - center * center, 0)) + 1e-4
+    scale = (spread * np.sqrt(z.shape[1])).astype(np.float32)
+    z -= center
+    z /= scale
+    unit = np.float32(1 / np.sqrt(z.shape[1]))  # the constant feature of the bias
     y = np.where(positive, 1, -1).astype(np.float32)
     share = np.where(positive, 0.5 / max(positive.sum(), 1), 0.5 / max((~positive).sum(), 1))
-    step = 0.5 / ((share * (z * z).sum(axis=1)).sum() + 1e-3)
-    w = ahead = np.zeros(z.shape[1], dtype=np.float32)
+    step = 0.5 / ((share * (np.einsum("ij,ij->i", z, z) + unit * unit)).sum() + 1e-3)
+    w = ahead = np.zeros(z.shape[1] + 1, dtype=np.float32)
     for k in range(rounds):
-        slack = np.maximum(0, 1 - y * (z @ ahead))
-        gradient = 1e-3 * ahead - 2 * ((share * slack * y).astype(np.float32) @ z)
-        nearer = ahead - step * gradient
-        ahead = nearer + k / (k + 3) * (nearer - w)
+        slack = np.maximum(0, 1 - y * (z @ ahead[:-1] + unit * ahead[-1]))
+        pull = (share * slack * y).astype(np.float32)
+        gradient = 1e-3 * ahead - 2 * np.append(pull @ z, unit * pull.sum())
+        nearer = (ahead - step * gradient).astype(np.float32)
+        ahead = (nearer + k / (k + 3) * (nearer - w)).astype(np.float32)
         w = nearer
-    w = w / np.sqrt(x.shape[1])
-    weights = w[:-1] / spread
-    return weights.astype(np.float32), float(w[-1] - center @ weights)
+    weights = w[:-1] / scale
+    return weights, float(unit * w[-1] - center @ weights)
 
 
 @dataclass
@@ -134,7 +140,7 @@ class LanguageModel:
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, data, offsets in text_chunks(batch, "text"):
-            content = [x.tobytes() for x in trigram_frequencies(data, offsets)]
+            content = [x.astype(np.float16).tobytes() for x in trigram_frequencies(data, offsets)]
             yield pa.record_batch({"lang": rows.column("lang"), "features": pa.array(content, pa.binary())})
 
 
@@ -163,9 +169,11 @@ def fit_language_model(
     sample = rows.join(F.broadcast(ids.distinct()), ["doc", "lang"])  # as many rows as the sample
     found = sample.select("text", "lang").mapInArrow(_features, "lang string, features binary")
     found = found.toArrow()
-    x = np.frombuffer(b"".join(found.column("features").to_pylist()), dtype=np.float32)
-    x = x.reshape(-1, BUCKETS)
+    x = np.empty((found.num_rows, BUCKETS), dtype=np.float32)
+    for row, features in enumerate(found.column("features")):
+        x[row] = np.frombuffer(features.as_buffer(), dtype=np.float16)
     labels = np.array(found.column("lang").to_pylist(), dtype=object)
+    del found
     families = np.array([family_of(lang) for lang in labels], dtype=object)
     return LanguageModel(
         Duels.fit(x, families),
