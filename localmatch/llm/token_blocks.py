@@ -49,8 +49,8 @@ def pack(ids: np.ndarray) -> tuple[bytes, np.ndarray]:
     blocks = padded.reshape(count, BLOCK)
     low = blocks.min(axis=1)
     above = blocks - low[:, None]
-    bits = np.frexp(above.astype(np.float64))[1]
-    widths = np.sort(bits, axis=1)[:, int(FITTING * BLOCK)]
+    bits = np.frexp(above.astype(np.float64))[1].astype(np.uint8)
+    widths = np.sort(bits, axis=1)[:, int(FITTING * BLOCK)].astype(np.int64)
     row, place = np.nonzero(bits > widths[:, None])
     exceptions = np.bincount(row, minlength=count)
     packed_bytes = widths * (BLOCK // 8)
@@ -62,8 +62,11 @@ def pack(ids: np.ndarray) -> tuple[bytes, np.ndarray]:
     out[starts + 5] = exceptions
     for width in np.unique(widths[widths > 0]):
         chosen = np.flatnonzero(widths == width)
-        flags = (above[chosen][:, :, None] >> np.arange(width, dtype=np.uint32)) & 1
-        packed = np.packbits(flags.astype(np.uint8).reshape(len(chosen), -1), axis=1, bitorder="little")
+        lane = 2 if width <= 16 else 4  # bytes that hold the wanted bits
+        flags = np.unpackbits(
+            above[chosen].astype(f"<u{lane}").view(np.uint8), axis=1, bitorder="little"
+        ).reshape(len(chosen), BLOCK, 8 * lane)[:, :, :width]
+        packed = np.packbits(flags.reshape(len(chosen), -1), axis=1, bitorder="little")
         out[_grid(starts[chosen] + HEADER, packed.shape[1])] = packed
     listed = starts + HEADER + packed_bytes
     out[ranges(listed, exceptions)] = place
@@ -83,8 +86,13 @@ def unpack(data: bytes, starts: np.ndarray, n_ids: int) -> np.ndarray:
     for width in np.unique(widths[widths > 0]):
         chosen = np.flatnonzero(widths == width)
         packed = raw[_grid(starts[chosen] + HEADER, width * BLOCK // 8)]
-        flags = np.unpackbits(packed, axis=1, bitorder="little").reshape(len(chosen), BLOCK, width)
-        above[chosen] = flags @ (np.uint32(1) << np.arange(width, dtype=np.uint32))
+        lane = 2 if width <= 16 else 4
+        flags = np.zeros((len(chosen), BLOCK, 8 * lane), dtype=np.uint8)
+        flags[:, :, :width] = np.unpackbits(packed, axis=1, bitorder="little").reshape(
+            len(chosen), BLOCK, width
+        )
+        values = np.packbits(flags.reshape(len(chosen), -1), axis=1, bitorder="little")
+        above[chosen] = values.view(f"<u{lane}")
     listed = starts + HEADER + widths * (BLOCK // 8)
     row = np.repeat(np.arange(len(starts)), exceptions)
     place = raw[ranges(listed, exceptions)]
