@@ -3,19 +3,23 @@
 Method: vertical partitioning. The global order of n-grams (by hash) is cut
 into fragments, and every set with it. Two sets above the threshold differ in
 at most ``d`` n-grams, so with more than ``d`` fragments one of them is equal
-in both. Equal fragments bring candidates together; their overlaps are then
-counted fragment by fragment and summed for each pair.
+in both. Equal fragments bring candidates together in groups, one for the
+first set of each equal fragment.
 
-A fragment holds n-grams from all over a document, so documents that merely
-share a passage or a frequent phrase hardly ever meet. Documents with equal
-sets count as one from the start. The result is each document's component,
-so no table of pairs is built: candidates of one cluster are compared in
+Some of them merely share a passage. A sketch with one bit for each n-gram,
+whether its fragment of the order holds an odd number of them, tells most of
+these apart: sets differ in at least as many n-grams as sketches do in bits, so
+no link is lost. For what is left, overlaps are counted fragment by fragment and
+summed for each pair.
+
+Documents with equal sets count as one from the start. The result is each
+document's component, so no table of pairs is built: candidates are compared in
 blocks of bounded size, and a block reports only the links that connect it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +40,8 @@ from localmatch.session import ship_package
 from localmatch.sources.store import new_run_dir, write_table
 
 BLOCK_SETS = 512
-BLOCK_NGRAMS = 1 << 20
+TASK_SETS = 1 << 14
+BLOCK_VALUES = 1 << 20
 COLUMNS = 1 << 12
 
 
@@ -69,6 +74,20 @@ def _set_hashes(grams: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return mix(_sums(mix(grams), firsts) + np.diff(firsts).astype(np.uint64))
 
 
+def parity_sketches(grams: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of all sketches, and where each starts.
+
+    A bit tells whether an odd number of n-grams falls on it. A sketch has a power
+    of two bits, at least one for each n-gram; folding halves makes it shorter.
+    """
+    sizes = np.diff(firsts)
+    bits = 1 << np.ceil(np.log2(np.maximum(sizes, 64))).astype(np.int64)
+    starts = np.append(0, np.cumsum(bits))
+    place = (mix(grams) & np.repeat(bits - 1, sizes).astype(np.uint64)).astype(np.int64)
+    counts = np.bincount(place + np.repeat(starts[:-1], sizes), minlength=starts[-1])
+    return np.packbits(counts.astype(np.uint8) & 1, bitorder="little"), starts // 8
+
+
 class SizeClasses:
     """Set sizes grouped so that linked sets are in the same or neighbouring classes.
 
@@ -126,6 +145,14 @@ def fragment_keys(
     return np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found])
 
 
+def _binaries(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """A binary column whose rows begin at the bytes ``starts`` of ``values``."""
+    buffers = [None, pa.py_buffer(starts.astype(np.int64)), pa.py_buffer(values)]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts) - 1, buffers).cast(
+        pa.binary()
+    )
+
+
 def _describe(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,6 +163,7 @@ def _describe(words: int):
                         "doc": rows.column("doc"),
                         "n_ngrams": np.diff(firsts),
                         "same": signed(_set_hashes(grams, firsts)),
+                        "sketch": _binaries(*parity_sketches(grams, firsts)),
                     }
                 )
 
@@ -166,13 +194,9 @@ def _list_ngrams(words: int):
         for batch in batches:
             for rows, data, offsets in text_chunks(batch, "text"):
                 _, grams, firsts = ngram_sets(data, offsets, words)
-                content = pa.LargeBinaryArray.from_buffers(
-                    pa.large_binary(),
-                    rows.num_rows,
-                    [None, pa.py_buffer(8 * firsts.astype(np.int64)), pa.py_buffer(grams)],
-                )
-                columns = {n: rows.column(n) for n in ("doc", "cluster", "block", "blocks")}
-                yield pa.record_batch(columns | {"ngrams": content.cast(pa.binary())})
+                columns = {n: rows.column(n) for n in ("node", "cluster", "block", "blocks")}
+                content = {"n_ngrams": np.diff(firsts), "content": _binaries(grams, 8 * firsts)}
+                yield pa.record_batch(columns | content)
 
     return run
 
@@ -193,6 +217,43 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return total
 
 
+def _folded(sketches: list[np.ndarray], length: int) -> np.ndarray:
+    return np.stack([np.bitwise_xor.reduce(s.reshape(-1, length), axis=0) for s in sketches])
+
+
+def least_differences(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """For all pairs of sketches (as bytes), the bits in which they differ at the shorter length."""
+    a, b = np.array([len(s) for s in left]), np.array([len(s) for s in right])
+    total = np.zeros((len(left), len(right)), dtype=np.int64)
+    for length in np.unique(np.concatenate([a, b])).tolist():
+        rows, columns = np.flatnonzero(a >= length), np.flatnonzero(b >= length)
+        if not len(rows) or not len(columns):
+            continue
+        x = _folded([left[i] for i in rows], length)
+        y = _folded([right[i] for i in columns], length)
+        differ = np.zeros((len(rows), len(columns)), dtype=np.int64)
+        for start in range(0, length, COLUMNS // 8):
+            p, q = (np.unpackbits(z[:, start : start + COLUMNS // 8], axis=1) for z in (x, y))
+            p, q = p.astype(np.float32), q.astype(np.float32)
+            both = p @ q.T
+            differ += (p.sum(axis=1)[:, None] + q.sum(axis=1) - 2 * both).astype(np.int64)
+        # Longer lengths come later and replace what their pairs have so far.
+        total[np.ix_(rows, columns)] = differ
+    return total
+
+
+def linked_sets(percent: int, sizes_a, sizes_b, a: list[np.ndarray], b: list[np.ndarray]):
+    """Which pairs of n-gram sets are linked."""
+    common = overlaps([x.view(np.uint64) for x in a], [x.view(np.uint64) for x in b])
+    return 100 * common >= percent * (sizes_a[:, None] + sizes_b - common)
+
+
+def linkable_sketches(percent: int, sizes_a, sizes_b, a: list[np.ndarray], b: list[np.ndarray]):
+    """Which pairs of sets may be linked by their sketches."""
+    most = (100 - percent) * (sizes_a[:, None] + sizes_b)
+    return (100 + percent) * least_differences(a, b) <= most
+
+
 def connecting_links(linked: np.ndarray) -> list[tuple[int, int]]:
     """Links that connect whatever ``linked`` (a symmetric matrix) connects."""
     todo, links = np.ones(len(linked), dtype=bool), []
@@ -209,30 +270,27 @@ def connecting_links(linked: np.ndarray) -> list[tuple[int, int]]:
     return links
 
 
-def _links(docs: np.ndarray, second: np.ndarray, sets: list[np.ndarray], two: bool, percent: int):
-    """Connecting links within a block, or between two blocks."""
-    a = np.flatnonzero(~second)
-    b = np.flatnonzero(second) if two else a
-    if not len(a) or not len(b):
-        return []
-    common = overlaps([sets[i] for i in a], [sets[i] for i in b])
-    sizes = np.array([len(s) for s in sets])
-    either = sizes[a][:, None] + sizes[b] - common
-    linked = np.zeros((len(docs), len(docs)), dtype=bool)
-    linked[np.ix_(a, b)] = 100 * common >= percent * either
-    return [(docs[i], docs[j]) for i, j in connecting_links(linked | linked.T)]
+def _compare(percent: int, linked_pairs: Callable):
+    """Connecting links within blocks, or between two blocks, of each cluster."""
 
-
-def _compare(percent: int):
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("cluster").combine_chunks()
-        cluster, docs = np.asarray(table.column("cluster")), np.asarray(table.column("doc"))
-        second, two = np.asarray(table.column("second")), np.asarray(table.column("two"))
-        sets = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in table.column("ngrams")]
+        names = ("cluster", "node", "second", "two", "n_ngrams")
+        cluster, nodes, second, two, sizes = (np.asarray(table.column(n)) for n in names)
+        content = [np.frombuffer(x.as_buffer(), dtype=np.uint8) for x in table.column("content")]
         found = []
         cuts = (np.flatnonzero(cluster[1:] != cluster[:-1]) + 1).tolist()
-        for s, e in zip([0, *cuts], [*cuts, len(docs)], strict=True):
-            found += _links(docs[s:e], second[s:e], sets[s:e], bool(two[s]), percent)
+        for s, e in zip([0, *cuts], [*cuts, len(nodes)], strict=True):
+            a = np.arange(s, e)[~second[s:e]]
+            b = np.arange(s, e)[second[s:e]] if two[s] else a
+            if not len(a) or not len(b):
+                continue
+            pairs = linked_pairs(
+                percent, sizes[a], sizes[b], [content[i] for i in a], [content[i] for i in b]
+            )
+            linked = np.zeros((e - s, e - s), dtype=bool)
+            linked[np.ix_(a - s, b - s)] = pairs
+            found += [(nodes[s + i], nodes[s + j]) for i, j in connecting_links(linked | linked.T)]
         pairs = np.array(found, dtype=np.int64).reshape(-1, 2)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
@@ -242,18 +300,18 @@ def _compare(percent: int):
 def _blocks(members: DataFrame) -> tuple[DataFrame, int]:
     """Cut clusters into blocks that one task can hold two of.
 
-    Takes (doc, cluster, n_ngrams); returns (doc, cluster, block, blocks), and
-    the number of tasks that clusters of a single block share.
+    Takes (node, cluster, load), the load in values of eight bytes; returns (node,
+    cluster, block, blocks), and the number of tasks that clusters of a single
+    block share.
     """
-    sized = members.groupBy("cluster").agg(
-        F.count("doc").alias("sets"), F.sum("n_ngrams").alias("ngrams")
-    )
-    blocks = F.greatest(F.ceil(F.col("sets") / BLOCK_SETS), F.ceil(F.col("ngrams") / BLOCK_NGRAMS))
-    sized = sized.select("cluster", "ngrams", blocks.cast("int").alias("blocks"))
-    small = sized.filter("blocks = 1").agg(F.sum("ngrams")).first()[0] or 0
-    block = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
-    dealt = members.join(sized.drop("ngrams"), "cluster").withColumn("block", block)
-    return dealt.select("doc", "cluster", "block", "blocks"), int(small // BLOCK_NGRAMS) + 1
+    sized = members.groupBy("cluster").agg(F.count("node").alias("sets"), F.sum("load").alias("load"))
+    blocks = F.greatest(F.ceil(F.col("sets") / BLOCK_SETS), F.ceil(F.col("load") / BLOCK_VALUES))
+    sized = sized.withColumn("blocks", blocks.cast("int"))
+    tasks = F.sum("load") / BLOCK_VALUES + F.sum("sets") / TASK_SETS
+    shared = int(sized.filter("blocks = 1").agg(tasks).first()[0] or 0) + 1
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    dealt = members.join(sized.select("cluster", "blocks"), "cluster").withColumn("block", block)
+    return dealt.select("node", "cluster", "block", "blocks"), shared
 
 
 def _comparison_tasks(blocks: DataFrame, shared: int) -> DataFrame:
@@ -264,13 +322,26 @@ def _comparison_tasks(blocks: DataFrame, shared: int) -> DataFrame:
     return dealt.select(
         task.otherwise(F.xxhash64("cluster", left, right)).alias("task"),
         "cluster",
-        "doc",
-        "ngrams",
+        "node",
+        "n_ngrams",
+        "content",
         (left != right).alias("two"),
         (F.col("block") > F.col("other")).alias("second"),
     )
 
 
+def _linkable(groups: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
+    """(node, component) of sets that their sketches may link within ``groups`` (node, cluster)."""
+    spark = groups.sparkSession
+    sketches = distinct.select(F.col("same").alias("node"), "n_ngrams", F.col("sketch").alias("content"))
+    load = distinct.select(F.col("same").alias("node"), F.ceil(F.length("sketch") / 8).alias("load"))
+    groups = write_table(groups.join(load, "node"), new_run_dir(spark, "ngram-groups"))
+    blocks, shared = _blocks(groups)
+    compared = _comparison_tasks(blocks.join(sketches, "node"), shared).groupBy("task")
+    found = compared.applyInArrow(_compare(percent, linkable_sketches), "a long, b long")
+    return connected_components(found)
+
+
 def similar_documents(
     docs: DataFrame,
     words: int = 4,
@@ -292,24 +363,35 @@ def similar_documents(
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     texts = texts.filter("doc is not null")
     sets = write_table(
-        texts.mapInArrow(_describe(words), "doc long, n_ngrams long, same long"),
+        texts.mapInArrow(_describe(words), "doc long, n_ngrams long, same long, sketch binary"),
         new_run_dir(spark, "ngram-sets"),
     )
     distinct = sets.filter("n_ngrams > 0").groupBy("same")
-    distinct = distinct.agg(F.min("doc").alias("doc"), F.first("n_ngrams").alias("n_ngrams"))
+    distinct = distinct.agg(
+        F.min("doc").alias("doc"),
+        F.first("n_ngrams").alias("n_ngrams"),
+        F.first("sketch").alias("sketch"),
+    )
 
     fragments = texts.mapInArrow(_fragments(words, percent), "key long, same long")
     meeting = fragments.withColumn("first", F.min("same").over(Window.partitionBy("key")))
-    meeting = meeting.filter("same != first").select(F.col("first").alias("a"), F.col("same").alias("b"))
-    clusters = connected_components(meeting.distinct())
-    members = clusters.select(F.col("node").alias("same"), F.col("component").alias("cluster"))
-    members = members.join(distinct, "same").select("doc", "cluster", "n_ngrams")
+    meeting = meeting.filter("same != first").select(F.col("same").alias("node"), "first")
+    # The first set belongs to its own group.
+    node = F.explode(F.array("node", "first")).alias("node")
+    groups = meeting.distinct().select(node, F.col("first").alias("cluster")).distinct()
+
+    clusters = _linkable(groups, distinct, percent).withColumnRenamed("node", "same")
+    members = clusters.join(distinct, "same").select(
+        F.col("doc").alias("node"), F.col("component").alias("cluster"), F.col("n_ngrams").alias("load")
+    )
     blocks, shared = _blocks(members)
-    listed = texts.join(blocks, "doc").mapInArrow(
-        _list_ngrams(words), "doc long, cluster long, block int, blocks int, ngrams binary"
+    listed = texts.withColumnRenamed("doc", "node").join(blocks, "node").mapInArrow(
+        _list_ngrams(words),
+        "node long, cluster long, block int, blocks int, n_ngrams long, content binary",
     )
     compared = _comparison_tasks(listed, shared).groupBy("task")
-    linked = connected_components(compared.applyInArrow(_compare(percent), "a long, b long"))
+    found = compared.applyInArrow(_compare(percent, linked_sets), "a long, b long")
+    linked = connected_components(found)
 
     named = distinct.select("same", F.col("doc").alias("node")).join(linked, "node", "left")
     named = named.select("same", F.coalesce("component", "node").alias("component_id"))

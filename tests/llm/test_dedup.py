@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
-from localmatch.llm.ngram_join import similar_documents
+from localmatch.llm.ngram_join import least_differences, parity_sketches, similar_documents
 from localmatch.llm.phrase_dedup import remove_repeated_bytes
 from localmatch.llm.substring_dedup import DIFFERENCE_COVERS, remove_repeated_passages
 
@@ -78,8 +79,21 @@ def ngrams(text: str | None) -> set[tuple]:
     return {tuple(words[i : i + 4]) for i in range(len(words) - 3)} or ({tuple(words)} if words else set())
 
 
-@pytest.mark.parametrize("block", [512, 7])
-def test_components(spark, monkeypatch, block):
+def test_sketches_bound_differences():
+    rng = np.random.default_rng(2)
+    pool = rng.integers(0, 1 << 63, 3000).astype(np.uint64)
+    sets = [pool[at : at + n] for at, n in [(0, 0), (0, 1), (0, 60), (3, 60), (0, 70), (9, 2500), (0, 2990)]]
+    sketches, starts = parity_sketches(np.concatenate(sets), np.append(0, np.cumsum([len(s) for s in sets])))
+    cut = [sketches[a:b] for a, b in zip(starts[:-1], starts[1:], strict=True)]
+    found = least_differences(cut, cut)
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets):
+            assert found[i, j] <= len(np.setxor1d(a, b))
+    assert found[2, 3] >= 4 and found[5, 6] > 300
+
+
+@pytest.mark.parametrize("block,percent", [(512, 85), (7, 85), (512, 80)])
+def test_components(spark, monkeypatch, block, percent):
     monkeypatch.setattr("localmatch.llm.ngram_join.BLOCK_SETS", block)
     rng = random.Random(3)
     vocabulary = [chr(97 + i) + chr(97 + j) for i in range(20) for j in range(20)]
@@ -96,10 +110,10 @@ def test_components(spark, monkeypatch, block):
     label = {d: d for d, _ in docs}
     for d, a in sets:
         for e, b in sets:
-            if a and b and label[d] != label[e] and 100 * len(a & b) >= 85 * len(a | b):
+            if a and b and label[d] != label[e] and 100 * len(a & b) >= percent * len(a | b):
                 low, high = sorted((label[d], label[e]))
                 label = {k: low if v == high else v for k, v in label.items()}
-    found = similar_documents(as_table(spark, docs)).collect()
+    found = similar_documents(as_table(spark, docs), percent=percent).collect()
     assert {r.doc_id: (r.n_ngrams, r.component_id) for r in found} == {
         d: (len(s), label[d]) for d, s in sets
     }
