@@ -2,19 +2,26 @@
 
 Method: spaced seeds. A seed hashes some of the words in a short stretch and
 ignores the others by a fixed mask, so a replaced word only spoils the seeds
-that look at it. Seeds of the benchmark are joined with those at every position
-of every document. Around each hit, document and benchmark are aligned and
-compared word by word. Everything is DataFrame operations.
+that look at it. The masks are chosen so that however the allowed number of
+words is replaced, one seed is left whole. Seeds of the benchmark are joined with
+those at every position of every document. Around each hit, document and
+benchmark are aligned and compared word by word. Everything is DataFrame
+operations.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# 1 marks a word that counts. Different gaps make the seeds fail independently.
-MASKS = ("1101100011", "1010011101")
-SPAN = len(MASKS[0])
+# 1 marks a word that counts. In 10 to 20 words with up to a fifth replaced, one of
+# these always meets equal words only. Longer stretches have such a part.
+MASKS = ("110111", "111000101", "101011001")
+MASKS_SIMILARITY = 0.8
+# Shorter items say too little to be recognised with a word replaced.
+SHORTEST_SIMILAR = 10
 # All of ASCII but letters and digits; plain ranges match faster than letter classes.
 SEPARATORS = r"[\x00-/:-@\[-`{-\x7f]+"
 BROADCAST_SEEDS = 1_000_000
@@ -25,19 +32,31 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), SEPARATORS), "")
 
 
-def _seed_rows(df: DataFrame) -> DataFrame:
+def seed_masks(window: int, similarity: float) -> tuple[str, ...]:
+    """Masks of which one fits any ``window`` words of the given similarity."""
+    if window >= SHORTEST_SIMILAR and similarity >= MASKS_SIMILARITY:
+        return MASKS
+    # k replaced words leave k + 1 runs of equal ones; the longest has this length at least.
+    lengths = range(min(window, SHORTEST_SIMILAR), window + 1)
+    run = min(n // (n - math.ceil(similarity * n) + 1) for n in lengths)
+    return ("1" * max(1, run),)
+
+
+def _seed_rows(df: DataFrame, masks: tuple[str, ...]) -> DataFrame:
     """(id, place, seed) of all seeds at every position of (id, words).
 
     The words are laid side by side, shifted by one each, so that a position is
-    one generated row and its hashes are compiled code.
+    one generated row and its hashes are compiled code. Where a mask reaches
+    beyond the last word, its seed is null.
     """
-    count = F.greatest(F.lit(0), F.size("words") - (SPAN - 1))
-    lanes = F.arrays_zip(*[F.slice("words", i + 1, count).alias(f"w{i}") for i in range(SPAN)])
+    count = F.greatest(F.lit(0), F.size("words") - (min(map(len, masks)) - 1))
+    span = max(map(len, masks))
+    lanes = F.arrays_zip(*[F.slice("words", i + 1, count).alias(f"w{i}") for i in range(span)])
     rows = df.select("id", F.posexplode(lanes).alias("place", "near"))
     seeds = []
-    for number, mask in enumerate(MASKS):
+    for mask in masks:
         used = [F.col("near")[f"w{i}"] for i, counts in enumerate(mask) if counts == "1"]
-        seeds.append(F.xxhash64(F.lit(number), *used))
+        seeds.append(F.when(used[-1].isNotNull(), F.xxhash64(F.lit(int(mask, 2)), *used)))
     return rows.select("id", "place", F.explode(F.array(*seeds)).alias("seed"))
 
 
@@ -58,18 +77,26 @@ def find_contamination(
     of the document. Returns ``id_col``, ``item_col``, start (the document word
     where the item begins, negative if its beginning is cut off), matched (equal
     words along the whole item) and item_words, one row for each alignment.
-    Clean documents give no row. Items under ten words are too short to tell and
-    are not searched. Rows with a null id are left out. Other columns are not read.
+    Clean documents give no row. Items under ten words occur only where all their
+    words stand unchanged; items without words never do. Rows with a null id are
+    left out. Other columns are not read.
     """
     texts = docs.select(F.col(id_col).alias("id"), words_of(F.col(text_col)).alias("words"))
     texts = texts.filter("id is not null")
     items = benchmark.select(F.col(item_col).alias("id"), words_of(F.col(item_text_col)).alias("words"))
-    items = items.filter(F.col("id").isNotNull() & (F.size("words") >= SPAN)).distinct()
+    items = items.filter(F.col("id").isNotNull() & (F.size("words") > 0)).distinct()
 
-    wanted = _seed_rows(items).select("seed", F.col("id").alias("item"), F.col("place").alias("at"))
+    masks = seed_masks(window, similarity)
+    seeds = _seed_rows(items.filter(F.size("words") >= SHORTEST_SIMILAR), masks)
+    short = items.select(F.size("words").alias("n")).filter(F.col("n") < SHORTEST_SIMILAR)
+    for (n,) in sorted(short.distinct().collect()):
+        whole = "1" * n
+        seeds = seeds.unionByName(_seed_rows(items.filter(F.size("words") == n), (whole,)))
+        masks = masks if whole in masks else (*masks, whole)
+    wanted = seeds.select("seed", F.col("id").alias("item"), F.col("place").alias("at"))
     if wanted.count() <= BROADCAST_SEEDS:
         wanted = F.broadcast(wanted)  # counted just now
-    hits = _seed_rows(texts).join(wanted, "seed")
+    hits = _seed_rows(texts, masks).join(wanted, "seed")
     hits = hits.select("id", "item", (F.col("place") - F.col("at")).alias("start")).distinct()
 
     asked = hits.join(items.select(F.col("id").alias("item"), F.col("words").alias("item_words")), "item")
@@ -83,10 +110,12 @@ def find_contamination(
     )
     found = texts.join(asked, "id").select("id", F.inline(aligned))
     total = lambda values: F.aggregate(values, F.lit(0), lambda x, y: x + y)
-    length = F.least(F.size("equal"), F.lit(window))
+    short = F.size("equal") < SHORTEST_SIMILAR
+    length = F.when(short, F.size("equal")).otherwise(F.least(F.size("equal"), F.lit(window)))
+    needed = F.when(short, length).otherwise(similarity * length)
     close = F.exists(
         F.sequence(F.lit(1), F.size("equal") - length + 1),
-        lambda s: total(F.slice("equal", s, length)) >= similarity * length,
+        lambda s: total(F.slice("equal", s, length)) >= needed,
     )
     return found.filter(close).select(
         F.col("id").alias(id_col),

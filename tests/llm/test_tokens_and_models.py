@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 import random
 
 import numpy as np
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from localmatch.llm.chat_format import escape, format_conversations, read_formatted, unescape
-from localmatch.llm.decontaminate import find_contamination
+from localmatch.llm.decontaminate import find_contamination, seed_masks
 from localmatch.llm.encoding import TextEncoder
 from localmatch.llm.language_id import fit_language_model, predict_languages
 from localmatch.llm.nearest import NearestIndex, usable_vectors
@@ -157,3 +159,37 @@ def test_templates_and_rules(spark):
     assert (found[150].verdict, found[151].verdict) == ("allow", "block")
     assert (found[900].host, found[901].path, found[900].verdict) == ("", "", "allow")
     assert (found[902].rule, found[903].rule, found[903].verdict) == (None, "x.org/a", "allow")
+
+
+@pytest.mark.parametrize("window, similarity", [(20, 0.8), (9, 0.7)])
+def test_some_seed_survives_every_replacement(window, similarity):
+    masks = seed_masks(window, similarity)
+    for n in range(min(window, 10), window + 1):
+        equal = math.ceil(similarity * n)
+        stretches = [
+            {at + i for i, counts in enumerate(mask) if counts == "1"}
+            for mask in masks
+            for at in range(n - len(mask) + 1)
+        ]
+        for replaced in itertools.combinations(range(n), n - equal):
+            assert any(used.isdisjoint(replaced) for used in stretches), (n, replaced)
+
+
+def test_short_benchmark_items_are_found(spark):
+    # Made up for the test: benchmark items of one, three, nine and ten words.
+    items = [(1, "Zebra!"), (2, "one two three"), (3, "a b c d e f g h i"), (4, "k l m n o p q r s t"), (5, "?")]
+    docs = [
+        (1, "so one two, three"),
+        (2, "one two four"),
+        (3, "a b c d e f g h i zebra"),
+        (4, "a b c d x f g h i"),
+        (5, "u k l x n o p x r s t"),
+        (6, "zebra"),
+        (7, ""),
+    ]
+    found = find_contamination(
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame(items, "item_id long, text string"),
+    )
+    rows = {(r.doc_id, r.item_id, r.start, r.matched) for r in found.collect()}
+    assert rows == {(1, 2, 1, 3), (3, 3, 0, 9), (3, 1, 9, 1), (5, 4, 1, 8), (6, 1, 0, 1)}
