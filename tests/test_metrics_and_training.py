@@ -81,7 +81,8 @@ def test_split_is_repeatable_and_balanced(spark):
     assert (by_user == 1).all()
 
 
-def test_trained_model_beats_popularity_on_planted_clusters(spark):
+@pytest.mark.parametrize("blocks", [{}, {"items_per_block": 100, "users_per_shard": 300}])
+def test_trained_model_beats_popularity_on_planted_clusters(spark, blocks):
     # Made-up interactions: users prefer items of their own cluster; a few items are popular everywhere.
     rng = np.random.default_rng(1)
     rows = []
@@ -96,7 +97,7 @@ def test_trained_model_beats_popularity_on_planted_clusters(spark):
     tags = spark.createDataFrame([(i + 1, ["tag_" + str(i % 3)]) for i in range(240)],
                                  "item_id long, tags array<string>")
     ifm = ia.item_feature_matrix(index, tags)
-    fit = fit_and_evaluate(pairs, index, ifm, TrainParams(epochs=10, components=16))
+    fit = fit_and_evaluate(pairs, index, ifm, TrainParams(epochs=10, components=16, **blocks))
     assert fit.precision > fit.popularity
     assert [e for e, _ in fit.history] == [5, 10]
     factors = fit.model.select(F.explode("factors").alias("x"))
