@@ -6,18 +6,17 @@ with a smaller id or further ahead in the same one.
 
 Method: prefix-free parsing. A rolling hash over short grams triggers phrase
 borders where it is lowest within ``length`` bytes, so borders depend on the
-content alone and equal stretches are parsed alike. A suffix array of the
-whole corpus would hold a row per byte; for repetitive text the parse stands in
-for it:
-
-- *dictionary*: phrases, each with everything the stretches around its trigger
-  cover, are sorted by content and then by place. A phrase seen before settles
-  all stretches in it, and so does one whose trigger occurs in no other phrase.
-- *parse*: what is left are stretches whose trigger occurs in different
-  phrases, at the edges of repeated text. Only these suffixes are sorted one by
-  one, by their first ``length`` bytes, and the first of equal ones stays.
-
-Together that is the corpus order as far as repeats need it.
+content alone and equal stretches are parsed alike. No suffix array is built,
+neither of the dictionary nor of the parse: it would need a global order with a
+row per byte or phrase, while repeats only need equal stretches to meet. So
+stretches are hashed and grouped instead:
+
+- A phrase is hashed with everything the stretches around its trigger cover. A
+  phrase seen before settles all stretches in it, and so does one whose trigger
+  occurs in no other phrase.
+- What is left are stretches whose trigger occurs in different phrases, at the
+  edges of repeated text. Only these are compared byte by byte, and the first of
+  equal ones stays.
 """
 
 from __future__ import annotations
