@@ -26,7 +26,11 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language; fill in missing labels."""
+    """Fill in missing language labels; drop only texts that are null or have no letter.
+
+    No language is rejected and given labels stay. If no document has a label,
+    there is nothing to learn from and all are dropped.
+    """
     found = write_table(
         predict_languages(docs, fit_language_model(docs)), new_run_dir(spark, "languages")
     )
