@@ -25,12 +25,32 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
+def _one_text_per_id(docs: DataFrame) -> DataFrame:
+    """Give texts without an id, and all but one of the different texts of an id, a new id.
+
+    New ids are negative and depend on the old id and the text alone.
+    """
+    mark = F.xxhash64("doc_id", "text")
+    new_id = F.lit(-1) - mark.bitwiseAND(F.lit((1 << 63) - 1))
+    docs = docs.withColumn("doc_id", F.coalesce("doc_id", new_id))
+    marks = docs.groupBy("doc_id").agg(F.min(mark).alias("_first"), F.max(mark).alias("_last"))
+    shared = marks.filter("_first != _last").drop("_last")
+    if shared.isEmpty():
+        return docs
+    kept = F.col("_first").isNull() | (mark == F.col("_first"))
+    own_id = F.when(kept, F.col("doc_id")).otherwise(new_id)
+    return docs.join(shared, "doc_id", "left").withColumn("doc_id", own_id).select(docs.columns)
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Fill in missing language labels; drop only texts that are null or have no letter.
 
     No language is rejected and given labels stay. If no document has a label,
-    there is nothing to learn from and all are dropped.
+    there is nothing to learn from and all are dropped. Texts without an id, and
+    further texts of a repeated id, get an id of their own here; the later stages
+    rely on that.
     """
+    docs = _one_text_per_id(docs)
     found = write_table(
         predict_languages(docs, fit_language_model(docs)), new_run_dir(spark, "languages")
     )
@@ -40,7 +60,10 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def join_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
+    """Keep the document with the smallest id of every group of near copies.
+
+    Of rows that repeat both id and text, one is kept.
+    """
     found = similar_documents(docs, words=5, percent=80)
     return _without(docs, found.filter("component_id != doc_id")).dropDuplicates(["doc_id"])
 
