@@ -67,10 +67,19 @@ def assign_pieces(
         if length % capacity:
             ends.append((length % capacity, whole * capacity, doc))
     ends.sort(key=lambda end: (-end[0], end[2]))
-    heap = [(0.0, sequence) for sequence in range(used, full)]
+    heap = [(0.0, sequence) for sequence in range(used, len(room))]
+    # Sequences without room for the present length, most room first. Lengths only
+    # fall, so each comes back once its room is enough.
+    aside: list[tuple[int, int]] = []
     waiting = []
     for length, start, doc in ends:
-        if heap and room[heap[0][1]] - filled[heap[0][1]] >= length:
+        while aside and -aside[0][0] >= length:
+            sequence = heapq.heappop(aside)[1]
+            heapq.heappush(heap, (cost[sequence], sequence))
+        while heap and room[heap[0][1]] - filled[heap[0][1]] < length:
+            sequence = heapq.heappop(heap)[1]
+            heapq.heappush(aside, (filled[sequence] - room[sequence], sequence))
+        if heap:
             sequence = heap[0][1]
             put(doc, start, length, sequence)
             if filled[sequence] < room[sequence]:
@@ -79,7 +88,7 @@ def assign_pieces(
                 heapq.heappop(heap)
         else:
             waiting.append((length, start, doc))
-    heap += [(0.0, sequence) for sequence in range(full, len(room))]
+    heap += [(cost[sequence], sequence) for _, sequence in aside]
     heapq.heapify(heap)
     for length, start, doc in waiting:
         while length:

@@ -77,6 +77,12 @@ def test_sequences_are_full_and_balanced():
         assert sum(n for _, n in spans) == total
 
 
+def test_documents_that_fit_somewhere_stay_whole():
+    # When 35 comes, the cheaper sequence has room for 22 only, the other one for 40.
+    pieces = assign_pieces([60, 40, 38, 35, 20, 7], capacity=100, attention=1.0)
+    assert sorted(length for _, _, length, _, _ in pieces) == [2, 5, 20, 35, 38, 40, 60]
+
+
 def test_null_texts_are_packed(spark):
     table = spark.createDataFrame([(1, None), (1, None), (None, "a b")], "doc_id long, text string")
     found = pack_documents(table, TextEncoder.default_path("word_bpe_49k.json"), end_id=2).collect()
