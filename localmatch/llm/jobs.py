@@ -11,13 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from localmatch.llm.centroids import cluster_vectors, describe_clusters
 from localmatch.llm.chat_format import format_conversations, read_formatted
 from localmatch.llm.decontaminate import find_contamination
 from localmatch.llm.encoding import TextEncoder
+from localmatch.llm.importance import resample
 from localmatch.llm.language_id import fit_language_model, predict_languages
 from localmatch.llm.nearest import NearestIndex, usable_vectors
 from localmatch.llm.ngram_join import similar_documents
 from localmatch.llm.packing import pack_documents
+from localmatch.llm.personal_data import KINDS, find_personal_data
 from localmatch.llm.phrase_dedup import remove_repeated_bytes
 from localmatch.llm.substring_dedup import remove_repeated_passages
 from localmatch.llm.token_blocks import read_token_blocks, write_token_blocks
@@ -135,3 +138,38 @@ def ngram_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents whose sets of four-word n-grams are at least 85 % alike."""
     found = similar_documents(_table(spark, tables_dir, "documents"), words=4, percent=85)
     return found.withColumnRenamed("n_ngrams", "n_shingles")
+
+
+def centroid_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group all vectors around sixteen centroids."""
+    found = cluster_vectors(_table(spark, tables_dir, "embeddings"), "vec_id", "embedding")
+    return describe_clusters(found).select(
+        F.col("id").alias("vec_id"),
+        "cluster",
+        "distance",
+        "cluster_inertia",
+        "inertia",
+        "centroid_sha256",
+    )
+
+
+def importance_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw the tenth of the corpus that resembles the benchmark texts most."""
+    drawn = resample(
+        _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
+    )
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def personal_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: strict finds by kind, and all spans."""
+    kind = F.array(*map(F.lit, KINDS))
+    text = lambda s: F.concat_ws(":", kind[s["kind"]], s["start"], s["end"])
+    joined = lambda spans: F.array_join(F.transform(spans, text), ",")
+    count = lambda i: F.size(F.filter("base", lambda s: s["kind"] == i)).cast("long")
+    return find_personal_data(_table(spark, tables_dir, "documents")).select(
+        "doc_id",
+        *(count(i).alias(f"n_{name}") for i, name in enumerate(KINDS)),
+        F.sha2(joined("base"), 256).alias("base_sha256"),
+        joined("spans").alias("spans"),
+    )
