@@ -85,11 +85,12 @@ def _with_bias(vec: Column, own_bias: Column, other_slot: bool) -> Column:
 
 
 def top_items_per_user(model: DataFrame, users: DataFrame, k: int = 10,
-                       items: DataFrame | None = None) -> DataFrame:
+                       items: DataFrame | None = None, known: DataFrame | None = None) -> DataFrame:
     """Each given user's ``k`` best model items by score (ties by item id).
 
     ``users`` has ``user_id``; ``items`` optionally restricts the catalogue
-    to given ``item_id`` values. Scores of all items are computed block-wise
+    to given ``item_id`` values, and pairs in ``known`` (user_id, item_id) are
+    left out. Scores of all items are computed block-wise
     and never stored as pairs.
     """
     u = user_factors(model).join(users.select("user_id").distinct(), "user_id").select(
@@ -103,7 +104,9 @@ def top_items_per_user(model: DataFrame, users: DataFrame, k: int = 10,
         F.col("item_id").alias("id"),
         _with_bias(F.col("item_vec"), F.col("item_bias"), True).alias("vec"),
     )
-    top = top_k_similar(u, i, k)
+    if known is not None:
+        known = known.select(F.col("user_id").alias("left_id"), F.col("item_id").alias("right_id"))
+    top = top_k_similar(u, i, k, exclude=known)
     return top.select(
         F.col("left_id").alias("user_id"), F.col("right_id").alias("item_id"), "score", "rank"
     )

@@ -234,6 +234,11 @@ def id_index(strength: DataFrame) -> DataFrame:
     return u.unionByName(i).withColumn("idx", F.col("idx").cast("int"))
 
 
+def interaction_weight() -> Column:
+    """How strongly a pair counts in weighted training: rating times log(1 + total weight)."""
+    return F.col("rating") * F.log1p(F.col("total_weight").cast("double"))
+
+
 def interaction_matrix(strength: DataFrame, index: DataFrame, weighted: bool = False) -> DataFrame:
     """Sparse entries (user_idx, item_idx, value 1, weight) of the interactions."""
     users = index.filter(F.col("kind") == "user").select(
@@ -242,9 +247,7 @@ def interaction_matrix(strength: DataFrame, index: DataFrame, weighted: bool = F
     items = index.filter(F.col("kind") == "item").select(
         F.col("id").alias("item_id"), F.col("idx").alias("item_idx")
     )
-    weight: Column = (
-        F.col("rating") * F.log1p(F.col("total_weight").cast("double")) if weighted else F.lit(1.0)
-    )
+    weight: Column = interaction_weight() if weighted else F.lit(1.0)
     return (
         strength.join(users, "user_id").join(items, "item_id").select(
             "user_idx", "item_idx", F.lit(1.0).alias("value"), weight.alias("weight")

@@ -8,6 +8,7 @@ DDL default on every row.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from dataclasses import dataclass, field
 
@@ -113,6 +114,12 @@ class Tables:
     def get(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def known_at(self, cutoff: dt.datetime) -> Tables:
+        """The same tables without bookings, messages and activity created after ``cutoff``."""
+        known = F.col("created_at") <= F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
+        events = ("service_requests", "messages", "activity_logs")
+        return Tables(self.spark, self.root, {name: self.get(name).filter(known) for name in events})
+
 
 def load_tables(spark: SparkSession, root: str) -> DataFrame:
     """Row and column counts of every marketplace table, read as declared.

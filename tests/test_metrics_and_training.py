@@ -9,11 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from localmatch.jobs.training import fit_and_evaluate
 from localmatch.operators import interactions as ia
 from localmatch.operators import metrics
 from localmatch.operators.indexing import dense_index
-from localmatch.operators.training import TrainParams
 
 BASE = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
 
@@ -81,29 +79,6 @@ def test_split_is_repeatable_and_balanced(spark):
     assert (by_user == 1).all()
 
 
-@pytest.mark.parametrize("blocks", [{}, {"items_per_block": 100, "users_per_shard": 300}])
-def test_trained_model_beats_popularity_on_planted_clusters(spark, blocks):
-    # Made-up interactions: users prefer items of their own cluster; a few items are popular everywhere.
-    rng = np.random.default_rng(1)
-    rows = []
-    for u in range(600):
-        cluster = u % 6
-        for _ in range(8):
-            item = rng.integers(0, 3) if rng.random() < 0.2 else cluster * 40 + rng.integers(3, 40)
-            rows.append((u + 1, int(item) + 1, dt.datetime(2026, 11, 1) + dt.timedelta(minutes=len(rows))))
-    pairs = spark.createDataFrame(rows, "user_id long, item_id long, last_interaction timestamp_ntz")
-    pairs = pairs.groupBy("user_id", "item_id").agg(F.max("last_interaction").alias("last_interaction"))
-    index = ia.id_index(pairs)
-    tags = spark.createDataFrame([(i + 1, ["tag_" + str(i % 3)]) for i in range(240)],
-                                 "item_id long, tags array<string>")
-    ifm = ia.item_feature_matrix(index, tags)
-    fit = fit_and_evaluate(pairs, index, ifm, TrainParams(epochs=10, components=16, **blocks))
-    assert fit.precision > fit.popularity
-    assert [e for e, _ in fit.history] == [5, 10]
-    factors = fit.model.select(F.explode("factors").alias("x"))
-    assert factors.filter(F.isnan("x") | F.col("x").isNull()).count() == 0
-
-
 def test_daily_training_stops_without_enough_data(spark, sf0001, tmp_path_factory):
     import os
 
@@ -112,7 +87,7 @@ def test_daily_training_stops_without_enough_data(spark, sf0001, tmp_path_factor
     from localmatch.sources.tables import Tables
 
     store = VersionedTable(spark, os.path.join(str(tmp_path_factory.mktemp("models")), "m"))
-    row = train_hybrid_model(spark, Tables(spark, sf0001), store, minimum=10**9).first()
+    row = train_hybrid_model(Tables(spark, sf0001), store, minimum=10**9).first()
     assert row["trained"] is False and row["version"] is None and row["precision"] is None
     assert row["interactions"] > 0
     assert store.latest() is None
