@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
@@ -102,3 +102,16 @@ def canonical_point(lat, lng) -> tuple[Column, Column]:
 
 
 DEG_PER_RAD = 180.0 / math.pi
+
+
+def register_distance_function(spark: SparkSession, name: str = "distance_km") -> None:
+    """Let SQL text call ``name(lat1, lng1, lat2, lng2)``: the haversine distance in km.
+
+    It is a SQL function of the session, so Spark inlines its formula into each query.
+    """
+    half = lambda a, b: f"pow(sin(radians({b} - {a}) / 2), 2)"
+    h = f"{half('lat1', 'lat2')} + cos(radians(lat1)) * cos(radians(lat2)) * {half('lng1', 'lng2')}"
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(lat1 DOUBLE, lng1 DOUBLE, lat2 DOUBLE, lng2 DOUBLE) "
+        f"RETURNS DOUBLE RETURN if({h} IS NULL, NULL, {2 * MEAN_EARTH_RADIUS_KM}D * asin(sqrt(least(1D, {h}))))"
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from localmatch.plans.hybrid import RECOMMEND_COLUMNS
 from localmatch.sources.store import new_run_dir
+from localmatch.streaming.alerts import AlertStream
 from localmatch.streaming.provider_features import maintain_provider_features
 from localmatch.streaming.recommend import recommend_stream
 from localmatch.streaming.request_metrics import request_metrics_stream
@@ -27,3 +28,10 @@ def maintain_provider_features_job(spark: SparkSession, tables_dir: str) -> Data
 def request_metrics_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-window request rate, cache share, errors and p95 from the streamed log."""
     return request_metrics_stream(spark, tables_dir, new_run_dir(spark, "request_metrics"))
+
+
+def alert_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latency and error alerts raised from the streamed log, each once."""
+    stream = AlertStream(spark, new_run_dir(spark, "alerts"))
+    stream.run(tables_dir)
+    return stream.alerts()

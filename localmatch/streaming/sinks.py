@@ -60,6 +60,16 @@ class BatchSink:
         commit.coalesce(1).write.mode("append").parquet(self.log_path)
         return True
 
+    def last_batch(self) -> int | None:
+        """The highest committed batch number."""
+        log = self.committed()
+        return None if log is None else log.agg(F.max("batch_id")).first()[0]
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one committed batch."""
+        path = self.committed().filter(F.col("batch_id") == batch_id).first()["path"]
+        return self.spark.read.parquet(path)
+
     def read(self, schema: T.StructType | None = None) -> DataFrame | None:
         """All committed rows (the commit log lists one folder per batch)."""
         log = self.committed()

@@ -121,7 +121,7 @@ def test_reuse_decisions_equal_sequential_replay(spark):
     import datetime as dt
     import random
 
-    from localmatch.plans.maintenance import decide_reuse
+    from localmatch.plans.answers import decide_reuse
 
     # Made-up request times for three keys: one busy key, one with long gaps,
     # and one whose answers are always empty.
