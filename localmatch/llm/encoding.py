@@ -4,38 +4,81 @@ The byte-pair vocabularies used here split a text at white space before they
 merge, so a word can be encoded once and looked up afterwards. A text whose
 words are not separated by exactly one space or line feed is encoded as a
 whole, so the ids always equal those of ``Tokenizer.encode`` on the full text.
+
+Most new words are plain letters. They go straight to the vocabulary's merge
+model, which is several times cheaper than a full call for each.
 """
 
 from __future__ import annotations
 
 import os
 import string
+from array import array
 
 import numpy as np
 from tokenizers import Tokenizer
 
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 200_000
 
+# Byte-level vocabularies write each byte as one printable character: itself if it
+# is one, else the next character from U+0100 on.
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_BYTE_LETTERS = {
+    byte: 0x100 + n for n, byte in enumerate(b for b in range(0x100) if b not in _PRINTABLE)
+}
+_LAST_LETTER = "ɏ"  # Latin letters, on which all Unicode versions agree
+_PROBES = ("a", "ozone", "Éà", "ßtraße", "ñandú", "Whatever")
 
-class TextEncoder:
-    """Token ids of whole texts as little-endian unsigned 32-bit bytes.
 
-    Words are remembered with the space or line feed before them; None marks a
-    word that can't be encoded alone.
+class _Words(dict):
+    """Ids of words, each with the space or line feed before it; None if it can't be encoded alone.
+
+    Two generations are kept: a full one becomes the old one, and what is used
+    again moves on from there. So common words stay and memory is bounded.
     """
 
+    def __init__(self, encode):
+        super().__init__()
+        self._encode = encode
+        self._old: dict[str, bytes | None] = {}
+
+    def __missing__(self, word: str) -> bytes | None:
+        if word in self._old:
+            ids = self._old[word]
+        else:
+            ids = self._encode(word)
+        self[word] = ids
+        return ids
+
+    def age(self) -> None:
+        if len(self) > WORDS_KEPT:
+            self._old = dict(self)
+            self.clear()
+
+
+class TextEncoder:
+    """Token ids of whole texts as little-endian unsigned 32-bit bytes."""
+
     _loaded: dict[str, TextEncoder] = {}
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
-        # Some vocabularies drop white space; then a line feed has no ids, and
-        # a control character separates words that are encoded in one call.
-        self._feed = self._encode_all(["\n"])[0]
-        self._border = "\n" if self._feed else " \x01 "
-        self._border_id = np.frombuffer(self._encode_all([self._border])[0], dtype="<u4")[-1]
-        self._ends: dict[str, bytes] = {}
-        self._known: dict[str, bytes | None] = {}
+        self._model = self._tokenizer.model
+        # Some vocabularies drop white space; then a line feed has no ids.
+        self._feed = self._encode_text("\n")
+        self._lower = self._encode_text(" QUARTZ") == self._encode_text(" quartz")
+        # How the model sees the space before a word; None if it needs full calls.
+        self._space: str | None = None
+        for space in (chr(_BYTE_LETTERS[0x20]), ""):
+            if all(
+                self._merge(space + self._plain(w)) == self._encode_text(" " + w)
+                and self._merge(self._plain(w)) == self._encode_text(w)
+                for w in _PROBES
+            ):
+                self._space = space
+                break
+        self._words = _Words(self._encode_word)
 
     @staticmethod
     def default_path(name: str) -> str:
@@ -49,66 +92,47 @@ class TextEncoder:
             cls._loaded[path] = cls(path)
         return cls._loaded[path]
 
-    def _encode_all(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Ids of many words, each with the space before it, from one encoded text."""
-        if not words:
-            return []
-        joined = self._border.join(words)
-        ids = self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids
-        ids = np.array(ids, dtype="<u4")
-        borders = np.flatnonzero(ids == self._border_id)
-        if len(borders) != len(words) - 1:  # a word holds the border itself
-            return self._encode_all(words)
-        starts = [0, *(4 * borders + 4).tolist()]
-        ends = [*(4 * borders).tolist(), 4 * len(ids)]
-        data = ids.tobytes()
-        return [data[a:b] for a, b in zip(starts, ends, strict=True)]
-
-    def _learn(self, words: set[str]) -> None:
-        known, feed, ends = self._known, self._feed, self._ends
-        known.update(dict.fromkeys(words))
-        stems: set[str] = set()
-        ended: list[tuple[str, str]] = []
-        for word in words:
-            if len(word) < 2 or word[0] not in " \n" or word[1].isspace() or word[-1].isspace():
-                continue
-            # Punctuation after letters is made of tokens of its own.
-            stem = word.rstrip(string.punctuation)
-            if len(stem) < len(word) and stem[1:].isalpha():
-                ended.append((word, stem))
-                if known.get(stem) is None:
-                    stems.add(stem)
-            else:
-                stems.add(word)
-        spaced = [w for w in stems if w[0] == " "]
-        known.update(zip(spaced, self._encode_words(spaced), strict=True))
-        fed = [w for w in stems if w[0] == "\n"]
-        bare = self._encode_words([w[1:] for w in fed])
-        known.update(zip(fed, [feed + ids for ids in bare], strict=True))
-        tails = list({word[len(stem) :] for word, stem in ended} - ends.keys())
-        if len(ends) + len(tails) > WORDS_KEPT // 10:
-            ends.clear()
-            tails = list({word[len(stem) :] for word, stem in ended})
-        ends.update(zip(tails, self._encode_all(tails), strict=True))
-        known.update({word: known[stem] + ends[word[len(stem) :]] for word, stem in ended})
+    def _encode_text(self, text: str) -> bytes:
+        found = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
+        return np.array(found.ids, dtype="<u4").tobytes()
+
+    def _plain(self, letters: str) -> str:
+        if self._lower:
+            letters = letters.lower()
+        if letters.isascii():
+            return letters
+        return letters.encode().decode("latin-1").translate(_BYTE_LETTERS)
+
+    def _merge(self, plain: str) -> bytes:
+        return array("I", [token.id for token in self._model.tokenize(plain)]).tobytes()
+
+    def _encode_word(self, word: str) -> bytes | None:
+        if word[0] not in " \n":  # punctuation after letters, which has tokens of its own
+            return self._encode_text(word)
+        if len(word) < 2 or word[1].isspace() or word[-1].isspace():
+            return None
+        stem = word.rstrip(string.punctuation)
+        if stem[1:].isalpha():
+            if len(stem) < len(word):
+                return self._words[stem] + self._words[word[len(stem) :]]
+            if self._space is not None and max(stem) <= _LAST_LETTER:
+                if word[0] == " ":
+                    return self._merge(self._space + self._plain(word[1:]))
+                return self._feed + self._merge(self._plain(word[1:]))
+        return self._encode_text(word) if word[0] == " " else self._feed + self._encode_text(word[1:])
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        # "a b\nc" becomes "\na", " b", "\nc".
-        split = [("\n" + t).replace(" ", "\0 ").replace("\n", "\0\n")[1:].split("\0") for t in texts]
-        new = set().union(*split) - self._known.keys()
-        if len(self._known) + len(new) > WORDS_KEPT:
-            self._known.clear()
-            new = set().union(*split)
-        self._learn(new)
-        ids_of, skip = self._known.__getitem__, len(self._feed)
+        ids_of, skip = self._words.__getitem__, len(self._feed)
         out: list[bytes] = []
-        for text, words in zip(texts, split, strict=True):
+        for text in texts:
+            if "\0" in text:  # it separates words below
+                out.append(self._encode_text(text))
+                continue
+            # "a b\nc" becomes "\na", " b", "\nc".
+            words = ("\n" + text).replace(" ", "\0 ").replace("\n", "\0\n")[1:].split("\0")
             try:
                 out.append(b"".join(map(ids_of, words))[skip:])
             except TypeError:  # a word that can't be encoded alone
-                out.append(self._encode_all([text])[0])
+                out.append(self._encode_text(text))
+            self._words.age()
         return out
