@@ -22,22 +22,33 @@ MASKS = ("110111", "111000101", "101011001")
 MASKS_SIMILARITY = 0.8
 # Shorter items say too little to be recognised with a word replaced.
 SHORTEST_SIMILAR = 10
-# All of ASCII but letters and digits; plain ranges match faster than letter classes.
-SEPARATORS = r"[\x00-/:-@\[-`{-\x7f]+"
+# Everything but letters and digits in ASCII and Latin-1, and the blocks of general, East
+# Asian and full-width punctuation; plain ranges match faster than letter classes.
+SEPARATORS = (
+    r"[\x00-/:-@\[-`{-\xa9\xab-\xb4\xb6-\xb9\xbb-\xbf\u2000-\u206f\u3000-\u3004\u3008-\u3020\u3030"
+    r"\uff00-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]+"
+)
+# Thai, Lao, Burmese, Khmer, kana and Chinese characters, written without spaces.
+UNSPACED = r"([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff])"
 BROADCAST_SEEDS = 1_000_000
 
 
 def words_of(text: Column) -> Column:
-    """Words in lower case, without ASCII punctuation; null texts have none."""
-    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), SEPARATORS), "")
+    """Words in lower case, without punctuation; null texts have none.
+
+    In scripts written without spaces every character counts as a word.
+    """
+    text = F.lower(F.coalesce(text, F.lit("")))
+    text = F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $1 ")).otherwise(text)
+    return F.array_remove(F.split(text, SEPARATORS), "")
 
 
-def seed_masks(window: int, similarity: float) -> tuple[str, ...]:
-    """Masks of which one fits any ``window`` words of the given similarity."""
-    if window >= SHORTEST_SIMILAR and similarity >= MASKS_SIMILARITY:
+def seed_masks(window: int, similarity: float, shortest: int = SHORTEST_SIMILAR) -> tuple[str, ...]:
+    """Masks of which one fits any ``shortest`` to ``window`` words of the given similarity."""
+    if window >= shortest >= SHORTEST_SIMILAR and similarity >= MASKS_SIMILARITY:
         return MASKS
     # k replaced words leave k + 1 runs of equal ones; the longest has this length at least.
-    lengths = range(min(window, SHORTEST_SIMILAR), window + 1)
+    lengths = range(min(window, shortest), window + 1)
     run = min(n // (n - math.ceil(similarity * n) + 1) for n in lengths)
     return ("1" * max(1, run),)
 
@@ -69,6 +80,7 @@ def find_contamination(
     item_text_col: str = "text",
     window: int = 20,
     similarity: float = 0.8,
+    shortest_similar: int = SHORTEST_SIMILAR,
 ) -> DataFrame:
     """Benchmark items that occur in documents.
 
@@ -77,18 +89,19 @@ def find_contamination(
     of the document. Returns ``id_col``, ``item_col``, start (the document word
     where the item begins, negative if its beginning is cut off), matched (equal
     words along the whole item) and item_words, one row for each alignment.
-    Clean documents give no row. Items under ten words occur only where all their
-    words stand unchanged; items without words never do. Rows with a null id are
-    left out. Other columns are not read.
+    Clean documents give no row. Items under ``shortest_similar`` words occur only where
+    all their words stand unchanged; items without words never do. Rows with a null id
+    are left out, and rows that repeat an id count as one document. Empty tables give an
+    empty result. Other columns are not read.
     """
     texts = docs.select(F.col(id_col).alias("id"), words_of(F.col(text_col)).alias("words"))
     texts = texts.filter("id is not null")
     items = benchmark.select(F.col(item_col).alias("id"), words_of(F.col(item_text_col)).alias("words"))
     items = items.filter(F.col("id").isNotNull() & (F.size("words") > 0)).distinct()
 
-    masks = seed_masks(window, similarity)
-    seeds = _seed_rows(items.filter(F.size("words") >= SHORTEST_SIMILAR), masks)
-    short = items.select(F.size("words").alias("n")).filter(F.col("n") < SHORTEST_SIMILAR)
+    masks = seed_masks(window, similarity, shortest_similar)
+    seeds = _seed_rows(items.filter(F.size("words") >= shortest_similar), masks)
+    short = items.select(F.size("words").alias("n")).filter(F.col("n") < shortest_similar)
     for (n,) in sorted(short.distinct().collect()):
         whole = "1" * n
         seeds = seeds.unionByName(_seed_rows(items.filter(F.size("words") == n), (whole,)))
@@ -110,7 +123,7 @@ def find_contamination(
     )
     found = texts.join(asked, "id").select("id", F.inline(aligned))
     total = lambda values: F.aggregate(values, F.lit(0), lambda x, y: x + y)
-    short = F.size("equal") < SHORTEST_SIMILAR
+    short = F.size("equal") < shortest_similar
     length = F.when(short, F.size("equal")).otherwise(F.least(F.size("equal"), F.lit(window)))
     needed = F.when(short, length).otherwise(similarity * length)
     close = F.exists(

@@ -86,7 +86,7 @@ def substring_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove 50-word passages that an earlier document has."""
     left = remove_repeated_passages(_table(spark, tables_dir, "documents"), window=50)
     blank = r"[\x20\x09-\x0D]+"
-    words = F.regexp_replace(F.regexp_replace("text", blank, " "), "^ | $", "")
+    words = F.btrim(F.regexp_replace("text", blank, " "), F.lit(" "))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 

@@ -25,6 +25,7 @@ from localmatch.llm.textarrays import text_chunks
 from localmatch.session import ship_package
 
 BUCKETS = 4096
+ROWS_PER_CHUNK = 512  # each takes all buckets
 SAMPLE_ROWS = 4000
 UNDETERMINED = "und"
 
@@ -139,7 +140,7 @@ class LanguageModel:
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows, data, offsets in text_chunks(batch, "text"):
+        for rows, data, offsets in text_chunks(batch, "text", most_rows=ROWS_PER_CHUNK):
             content = [x.astype(np.float16).tobytes() for x in trigram_frequencies(data, offsets)]
             yield pa.record_batch({"lang": rows.column("lang"), "features": pa.array(content, pa.binary())})
 
@@ -184,13 +185,13 @@ def fit_language_model(
 def _predict(model: LanguageModel | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, offsets in text_chunks(batch, "text"):
+            for rows, data, offsets in text_chunks(batch, "text", most_rows=ROWS_PER_CHUNK):
                 letters = np.asarray(rows.column("letters").fill_null(False))
-                if model is None:
-                    letters = np.zeros_like(letters)
                 names = np.full(rows.num_rows, UNDETERMINED, dtype=object)
                 score = np.zeros(rows.num_rows)
-                if letters.any():
+                if model is None:
+                    names[letters] = None
+                elif letters.any():
                     x = trigram_frequencies(data, offsets)[letters]
                     names[letters], score[letters] = model.predict(x)
                 yield pa.record_batch(
@@ -205,8 +206,9 @@ def predict_languages(
 ) -> DataFrame:
     """``id_col``, ``lang_pred`` and ``score`` (0 to 1) of every row.
 
-    Texts that are null or have no letter, and all texts without a model, are
-    ``und`` with score 0. Other columns are not read.
+    Texts that are null or have no letter are ``und`` with score 0. Without a model the
+    others get no prediction. An empty table gives an empty result. Other columns are
+    not read.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(

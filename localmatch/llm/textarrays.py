@@ -64,9 +64,9 @@ class RollingHash:
 
 
 def text_chunks(
-    batch: pa.RecordBatch, text_col: str, limit: int = CHUNK_BYTES
+    batch: pa.RecordBatch, text_col: str, limit: int = CHUNK_BYTES, most_rows: int = 1 << 16
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Cut a batch into runs of rows with about ``limit`` bytes of text.
+    """Cut a batch into runs of at most ``most_rows`` rows with about ``limit`` bytes of text.
 
     Yields (rows, bytes, offsets): row ``i`` of the run has the text
     ``bytes[offsets[i]:offsets[i + 1]]``. Null texts are empty. A text longer
@@ -83,7 +83,7 @@ def text_chunks(
     first = 0
     while first < len(column):
         last = int(np.searchsorted(offsets, offsets[first] + limit, side="right")) - 1
-        last = min(max(last, first + 1), len(column))
+        last = min(max(last, first + 1), first + most_rows, len(column))
         yield (
             batch.slice(first, last - first),
             raw[offsets[first] : offsets[last]],
