@@ -20,6 +20,8 @@ from localmatch.llm.substring_dedup import remove_repeated_passages
 from localmatch.sources.store import new_run_dir, write_table
 from localmatch.sources.tables import table_path
 
+LEAK_WORDS = 8
+
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
@@ -46,7 +48,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     """Fill in missing language labels; drop only texts that are null or have no letter.
 
     No language is rejected and given labels stay. If no document has a label,
-    there is nothing to learn from and all are dropped. Texts without an id, and
+    there is nothing to learn from and labels stay null. Texts without an id, and
     further texts of a repeated id, get an id of their own here; the later stages
     rely on that.
     """
@@ -54,7 +56,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     found = write_table(
         predict_languages(docs, fit_language_model(docs)), new_run_dir(spark, "languages")
     )
-    found = found.dropDuplicates(["doc_id"]).filter(F.col("lang_pred") != UNDETERMINED)
+    found = found.dropDuplicates(["doc_id"]).filter(~F.col("lang_pred").eqNullSafe(UNDETERMINED))
     columns = [F.coalesce("lang", "lang_pred").alias(c) if c == "lang" else c for c in docs.columns]
     return docs.join(found.select("doc_id", "lang_pred"), "doc_id").select(columns)
 
@@ -77,9 +79,13 @@ def remove_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark passage."""
+    """Drop documents that contain a benchmark passage.
+
+    Items under ``LEAK_WORDS`` words are everyday phrases: documents may contain them.
+    """
     benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
-    return _without(docs, find_contamination(docs, benchmark))
+    found = find_contamination(docs, benchmark)
+    return _without(docs, found.filter(F.col("item_words") >= LEAK_WORDS))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
