@@ -22,12 +22,15 @@ MASKS = ("110111", "111000101", "101011001")
 MASKS_SIMILARITY = 0.8
 # Shorter items say too little to be recognised with a word replaced.
 SHORTEST_SIMILAR = 10
-# Everything but letters and digits in ASCII and Latin-1, and the blocks of general, East
-# Asian and full-width punctuation; plain ranges match faster than letter classes.
-SEPARATORS = (
+# All of ASCII but letters and digits; plain ranges match faster than letter classes.
+SEPARATORS = r"[\x00-/:-@\[-`{-\x7f]+"
+# The same with Latin-1 and the blocks of general, East Asian and full-width punctuation.
+# It takes twice the time, so only texts with such characters are split by it.
+ALL_SEPARATORS = (
     r"[\x00-/:-@\[-`{-\xa9\xab-\xb4\xb6-\xb9\xbb-\xbf\u2000-\u206f\u3000-\u3004\u3008-\u3020\u3030"
     r"\uff00-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]+"
 )
+BEYOND_LETTERS = r"[\x80-\xbf\u0e00-\uffff]"
 # Thai, Lao, Burmese, Khmer, kana and Chinese characters, written without spaces.
 UNSPACED = r"([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff])"
 BROADCAST_SEEDS = 1_000_000
@@ -39,8 +42,9 @@ def words_of(text: Column) -> Column:
     In scripts written without spaces every character counts as a word.
     """
     text = F.lower(F.coalesce(text, F.lit("")))
-    text = F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $1 ")).otherwise(text)
-    return F.array_remove(F.split(text, SEPARATORS), "")
+    spaced = F.regexp_replace(text, UNSPACED, " $1 ")
+    words = F.when(text.rlike(BEYOND_LETTERS), F.split(spaced, ALL_SEPARATORS))
+    return F.array_remove(words.otherwise(F.split(text, SEPARATORS)), "")
 
 
 def seed_masks(window: int, similarity: float, shortest: int = SHORTEST_SIMILAR) -> tuple[str, ...]:
