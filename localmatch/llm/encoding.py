@@ -37,9 +37,10 @@ class _Words(dict):
     again moves on from there. So common words stay and memory is bounded.
     """
 
-    def __init__(self, encode):
+    def __init__(self, encode, kept: int):
         super().__init__()
         self._encode = encode
+        self._kept = kept
         self._old: dict[str, bytes | None] = {}
 
     def __missing__(self, word: str) -> bytes | None:
@@ -51,17 +52,20 @@ class _Words(dict):
         return ids
 
     def age(self) -> None:
-        if len(self) > WORDS_KEPT:
+        if len(self) > self._kept:
             self._old = dict(self)
             self.clear()
 
 
 class TextEncoder:
-    """Token ids of whole texts as little-endian unsigned 32-bit bytes."""
+    """Token ids of whole texts as little-endian unsigned 32-bit bytes.
 
-    _loaded: dict[str, TextEncoder] = {}
+    Up to twice ``words_kept`` words are remembered, at about 250 bytes each.
+    """
+
+    _loaded: dict[tuple[str, int], TextEncoder] = {}
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, words_kept: int = WORDS_KEPT):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self._model = self._tokenizer.model
@@ -78,7 +82,7 @@ class TextEncoder:
             ):
                 self._space = space
                 break
-        self._words = _Words(self._encode_word)
+        self._words = _Words(self._encode_word, words_kept)
 
     @staticmethod
     def default_path(name: str) -> str:
@@ -86,11 +90,12 @@ class TextEncoder:
         return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
     @classmethod
-    def load(cls, path: str) -> TextEncoder:
+    def load(cls, path: str, words_kept: int = WORDS_KEPT) -> TextEncoder:
         """The encoder of a vocabulary file, kept for later tasks of this worker."""
-        if path not in cls._loaded:
-            cls._loaded[path] = cls(path)
-        return cls._loaded[path]
+        key = (path, words_kept)
+        if key not in cls._loaded:
+            cls._loaded[key] = cls(path, words_kept)
+        return cls._loaded[key]
 
     def _encode_text(self, text: str) -> bytes:
         found = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]

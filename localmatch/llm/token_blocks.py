@@ -24,6 +24,7 @@ from localmatch.llm.encoding import TextEncoder
 from localmatch.llm.textarrays import ranges, text_chunks
 from localmatch.session import ship_package
 
+WORDS_KEPT = 500_000  # blocks leave memory for a larger vocabulary of remembered words
 BLOCK = 128
 FITTING = 0.9
 HEADER = 6  # minimum (4 bytes), bit width, number of exceptions
@@ -105,7 +106,7 @@ def _encode_chunks(tokenizer_path: str, end_id: int):
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder.load(tokenizer_path)
+        encoder = TextEncoder.load(tokenizer_path, WORDS_KEPT)
         shard, chunk = TaskContext.get().partitionId(), 0
         held: list[bytes] = []
         documents: list[int] = []

@@ -10,8 +10,9 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from localmatch.llm import encoding, jobs
+from localmatch.llm import jobs
 from localmatch.llm.decontaminate import find_contamination
+from localmatch.llm.encoding import TextEncoder
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -44,15 +45,14 @@ def test_empty_tables_give_empty_results(spark, tables):
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_forgotten_words_are_encoded_alike(monkeypatch, name):
-    monkeypatch.setattr(encoding, "WORDS_KEPT", 5)
+def test_forgotten_words_are_encoded_alike(name):
     rng = random.Random(3)
     parts = ["Straße", "the", "ΑΒΣ", "ß,", "don't", "İX", "é́", "日本", "a1", "--", "\0", "\t", "ŉ", "<|endoftext|>", "x" * 300]
     texts = ["".join(rng.choice(parts) + rng.choice(" \n  ") for _ in range(9)) for _ in range(300)]
-    path = encoding.TextEncoder.default_path(name)
+    path = TextEncoder.default_path(name)
     whole = Tokenizer.from_file(path)
     expected = [np.array(whole.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
-    assert encoding.TextEncoder(path).encode(texts) == expected
+    assert TextEncoder(path, words_kept=5).encode(texts) == expected
 
 
 def test_digests_keep_unusual_line_ends(spark, tables):
