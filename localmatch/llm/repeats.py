@@ -25,14 +25,17 @@ from pyspark.sql import functions as F
 ANCHOR_SCHEMA = "core long, surroundings long, doc long, low int, high int"
 
 
-def judge_anchors(anchors: DataFrame, within_document: bool) -> DataFrame:
+def judge_anchors(
+    anchors: DataFrame, within_document: bool, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Decide anchors; undecided ones are returned with ``repeat`` null.
 
     ``low`` and ``high`` are the first and last window start an anchor stands
     for. With ``within_document``, an earlier place of the same document counts
     as earlier too. Returns (doc, low, high, repeat): ``repeat`` true for
     windows that occurred earlier, null where windows must be compared.
-    Anchors without an earlier equal are left out.
+    Anchors without an earlier equal are left out. Columns named by ``keep`` are
+    returned too.
     """
     # One exchange serves both windows: rows of a core are together, and so
     # are those of a core and its surroundings.
@@ -45,7 +48,7 @@ def judge_anchors(anchors: DataFrame, within_document: bool) -> DataFrame:
         "kinds_differ", F.min("surroundings").over(core) != F.max("surroundings").over(core)
     )
     return judged.filter("later or kinds_differ").select(
-        "doc", "low", "high", F.when(F.col("later"), True).alias("repeat")
+        "doc", "low", "high", F.when(F.col("later"), True).alias("repeat"), *keep
     )
 
 

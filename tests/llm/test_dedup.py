@@ -18,7 +18,7 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 def shared_texts() -> list[tuple[int, str | None]]:
     """Texts that share passages, with copies, a periodic one, blanks and nulls."""
     rng = random.Random(5)
-    common = [rng.choice(["a", "b", "é", "cc\n", "d\t "]) for _ in range(300)]
+    common = [rng.choice(["a", "b", "é", "cc\n", "d\t ", "\0"]) for _ in range(300)]
     docs: list[tuple[int, str | None]] = [(1, None), (2, ""), (4, " \n"), (5, "q " * 150)]
     for i in range(40):
         at, own = rng.randrange(200), [rng.choice(["x", "yy", "ü"]) for _ in range(30)]
@@ -57,8 +57,10 @@ def test_passages(spark, window):
     assert {r.doc_id: (r.n_words, r.n_removed, WORD.findall(r.text)) for r in found} == expected
 
 
-@pytest.mark.parametrize("length,gram", [(100, 24), (30, 24), (24, 24)])
-def test_byte_stretches(spark, length, gram):
+@pytest.mark.parametrize(
+    "length,gram,block_phrases", [(100, 24, 40_000), (100, 24, 3), (30, 8, 20), (30, 24, 40), (24, 24, 9)]
+)
+def test_byte_stretches(spark, length, gram, block_phrases):
     docs = shared_texts()
     seen: set[bytes] = set()
     expected = {}
@@ -70,7 +72,8 @@ def test_byte_stretches(spark, length, gram):
             seen.add(data[i : i + length])
         spans = sum(i - 1 not in gone for i in gone)
         expected[d] = (len(data), len(gone), spans, bytes(b for i, b in enumerate(data) if i not in gone))
-    found = remove_repeated_bytes(as_table(spark, docs), length=length, gram=gram).collect()
+    table = as_table(spark, docs)
+    found = remove_repeated_bytes(table, length=length, gram=gram, block_phrases=block_phrases).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == expected
 
 
