@@ -40,6 +40,38 @@ def _grid(starts: np.ndarray, width: int) -> np.ndarray:
     return starts[:, None] + np.arange(width)
 
 
+def _rows(data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """Copies of ``width`` bytes from every start."""
+    return np.lib.stride_tricks.sliding_window_view(data, width)[starts]
+
+
+def _squeeze(values: np.ndarray, width: int) -> np.ndarray:
+    """The lowest ``width`` bits (1 to 16) of blocks of values, without gaps.
+
+    Eight values fill ``width`` bytes; they are put together in two 64-bit numbers.
+    """
+    bits = [np.uint64(n * width) for n in (1, 2, 4)]
+    parts = (values & np.uint32((1 << width) - 1)).astype(np.uint64).reshape(len(values), -1, 8)
+    for shift in bits[:2]:
+        parts = parts[..., ::2] | parts[..., 1::2] << shift
+    first, second = parts[..., 0], parts[..., 1]
+    both = np.stack([first | second << bits[2], second >> (np.uint64(64) - bits[2])], axis=-1)
+    return both.astype("<u8").view(np.uint8)[..., :width].reshape(len(values), -1)
+
+
+def _spread(packed: np.ndarray, width: int) -> np.ndarray:
+    """The values that ``_squeeze`` packed."""
+    groups = packed.reshape(len(packed), -1, width)
+    both = np.zeros((*groups.shape[:2], 16), dtype=np.uint8)
+    both[..., :width] = groups
+    both = both.view("<u8")
+    half = np.uint64(4 * width)
+    second = both[..., 0] >> half | both[..., 1] << (np.uint64(64) - half)
+    halves = np.stack([both[..., 0], second], axis=-1)
+    values = halves[..., None] >> (np.arange(4, dtype=np.uint64) * np.uint64(width))
+    return (values.astype(np.uint32) & np.uint32((1 << width) - 1)).reshape(len(packed), -1)
+
+
 def pack(ids: np.ndarray) -> tuple[bytes, np.ndarray]:
     """(data, byte offset of every block) of unsigned 32-bit ids."""
     if not len(ids):
@@ -50,9 +82,10 @@ def pack(ids: np.ndarray) -> tuple[bytes, np.ndarray]:
     blocks = padded.reshape(count, BLOCK)
     low = blocks.min(axis=1)
     above = blocks - low[:, None]
-    bits = np.frexp(above.astype(np.float64))[1].astype(np.uint8)
-    widths = np.sort(bits, axis=1)[:, int(FITTING * BLOCK)].astype(np.int64)
-    row, place = np.nonzero(bits > widths[:, None])
+    fitting = np.sort(above, axis=1)[:, int(FITTING * BLOCK)]
+    widths = np.frexp(fitting.astype(np.float64))[1].astype(np.int64)
+    largest = ((1 << widths) - 1).astype(np.uint32)
+    row, place = np.nonzero(above > largest[:, None])
     exceptions = np.bincount(row, minlength=count)
     packed_bytes = widths * (BLOCK // 8)
     sizes = HEADER + packed_bytes + 5 * exceptions
@@ -63,12 +96,11 @@ def pack(ids: np.ndarray) -> tuple[bytes, np.ndarray]:
     out[starts + 5] = exceptions
     for width in np.unique(widths[widths > 0]):
         chosen = np.flatnonzero(widths == width)
-        lane = 2 if width <= 16 else 4  # bytes that hold the wanted bits
-        flags = np.unpackbits(
-            above[chosen].astype(f"<u{lane}").view(np.uint8), axis=1, bitorder="little"
-        ).reshape(len(chosen), BLOCK, 8 * lane)[:, :, :width]
-        packed = np.packbits(flags.reshape(len(chosen), -1), axis=1, bitorder="little")
-        out[_grid(starts[chosen] + HEADER, packed.shape[1])] = packed
+        packed = _squeeze(above[chosen], min(width, 16))
+        if width > 16:  # the upper halves follow the lower ones
+            packed = np.hstack([packed, _squeeze(above[chosen] >> np.uint32(16), width - 16)])
+        places = np.lib.stride_tricks.sliding_window_view(out, packed.shape[1], writeable=True)
+        places[starts[chosen] + HEADER] = packed
     listed = starts + HEADER + packed_bytes
     out[ranges(listed, exceptions)] = place
     higher = (above[row, place] >> widths[row].astype(np.uint32)).astype("<u4")
@@ -81,19 +113,17 @@ def unpack(data: bytes, starts: np.ndarray, n_ids: int) -> np.ndarray:
     raw, starts = np.frombuffer(data, dtype=np.uint8), starts.astype(np.int64)
     if not len(starts):
         return np.zeros(0, dtype=np.uint32)
-    low = np.ascontiguousarray(raw[_grid(starts, 4)]).view("<u4")
+    low = _rows(raw, starts, 4).view("<u4")
     widths, exceptions = raw[starts + 4].astype(np.int64), raw[starts + 5].astype(np.int64)
     above = np.zeros((len(starts), BLOCK), dtype=np.uint32)
     for width in np.unique(widths[widths > 0]):
         chosen = np.flatnonzero(widths == width)
-        packed = raw[_grid(starts[chosen] + HEADER, width * BLOCK // 8)]
-        lane = 2 if width <= 16 else 4
-        flags = np.zeros((len(chosen), BLOCK, 8 * lane), dtype=np.uint8)
-        flags[:, :, :width] = np.unpackbits(packed, axis=1, bitorder="little").reshape(
-            len(chosen), BLOCK, width
-        )
-        values = np.packbits(flags.reshape(len(chosen), -1), axis=1, bitorder="little")
-        above[chosen] = values.view(f"<u{lane}")
+        packed = _rows(raw, starts[chosen] + HEADER, width * BLOCK // 8)
+        lower = min(width, 16)
+        values = _spread(packed[:, : lower * BLOCK // 8], lower)
+        if width > 16:
+            values |= _spread(packed[:, lower * BLOCK // 8 :], width - 16) << np.uint32(16)
+        above[chosen] = values
     listed = starts + HEADER + widths * (BLOCK // 8)
     row = np.repeat(np.arange(len(starts)), exceptions)
     place = raw[ranges(listed, exceptions)]
