@@ -4,10 +4,11 @@ Hosts publish most pages under a few path templates, such as ``/en/*``. Their
 quality is a property of the template rather than of one page, so a few
 labelled pages can judge many. Everything here is DataFrame operations:
 
-1. In each host, a path segment that few pages share is a variable and becomes
-   a wildcard; what remains is the host's template tree.
-2. Branches of equal depth are merged when their labelled share of bad pages
-   doesn't differ from their common share by more than chance.
+1. Each host gets a tree of path segments, grown level by level. Under each branch,
+   a segment that few pages have is a variable and becomes a wildcard.
+2. Branches that differ in their last fixed segment alone are merged when their
+   labelled share of bad pages doesn't differ from their common share by more
+   than chance.
 3. A template is blocked when its smoothed share of bad pages is high: labels
    of the whole corpus count as a few extra pages, so one label decides nothing.
 
@@ -22,7 +23,10 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from localmatch.sources.store import new_run_dir, write_table
+
 ALLOW, BLOCK = "allow", "block"
+SALTS = 16  # tasks that share the pages of one large host
 
 
 def url_host(url: Column) -> Column:
@@ -48,45 +52,65 @@ def _first_fitting(rules: dict[str, str]) -> tuple[Column, Column]:
     return rule, verdict
 
 
-def with_template(urls: DataFrame, min_share: float, min_pages: int) -> DataFrame:
-    """Add ``template``: the path with rare segments as ``*``.
+def _join_spread(pages: DataFrame, small: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join with a few rows per host, dealing the pages of a large host to many tasks."""
+    salted = pages.withColumn("salt", F.pmod(F.hash("path"), F.lit(SALTS)))
+    copies = small.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies, [*keys, "salt"], "left").drop("salt")
 
-    A segment stays if ``min_pages`` pages and ``min_share`` of the host's pages
-    of that depth have it, so a host keeps at most ``1 / min_share`` a level.
-    """
-    segments = urls.withColumn("segments", F.split(F.substr("path", F.lit(2)), "/"))
-    counts = segments.select("host", F.posexplode("segments").alias("depth", "segment"))
-    counts = counts.groupBy("host", "depth", "segment").count()
-    totals = counts.groupBy("host", "depth").agg(F.sum("count").alias("total"))
-    kept = counts.join(totals, ["host", "depth"]).filter(
-        (F.col("count") >= min_pages) & (F.col("count") >= min_share * F.col("total"))
-    )
-    # One narrow row per host; the depth is part of the text to keep it a plain array.
-    kept = kept.groupBy("host").agg(F.collect_list(F.concat_ws("/", "depth", "segment")).alias("kept"))
-    place = lambda s, i: F.concat_ws("/", i, s)
-    named = F.transform(
-        "segments",
-        lambda s, i: F.when(F.array_contains("kept", place(s, i)), s).otherwise("*"),
-    )
-    every = F.transform("segments", lambda s: F.lit("*"))
-    named = F.when(F.col("kept").isNull(), every).otherwise(named)
-    return segments.join(kept, "host", "left").select(
-        *urls.columns, F.concat(F.lit("/"), F.array_join(named, "/")).alias("template")
+
+def _walk(segments: Column, branches: Column) -> Column:
+    """The branch that segments lead to, with ``*`` for those that aren't in the tree."""
+    step = lambda at, s: F.concat(at, F.lit("/"), s)
+    known = lambda at, s: F.coalesce(F.array_contains(branches, step(at, s)), F.lit(False))
+    return F.aggregate(
+        segments, F.lit(""), lambda at, s: step(at, F.when(known(at, s), s).otherwise("*"))
     )
 
 
+def with_template(urls: DataFrame, min_share: float, min_pages: int, levels: int) -> DataFrame:
+    """Add ``template``: the path's branch in the tree of its host.
+
+    A segment becomes a branch if ``min_pages`` pages and ``min_share`` of the
+    host's pages have it under the same parent, so a host has at most
+    ``levels / min_share`` branches. What lies deeper than ``levels`` is ``**``.
+    """
+    spark = urls.sparkSession
+    pages = urls.withColumn("segments", F.split(F.substr("path", F.lit(2)), "/"))
+    totals = pages.groupBy("host").agg(F.count("*").alias("total"))
+    tree = totals.select("host", "total", F.array().cast("array<string>").alias("branches"))
+    for level in range(levels):
+        # Written, so that no level grows the ones before it again.
+        tree = write_table(tree, new_run_dir(spark, "path-tree"))
+        parent = _walk(F.slice("segments", 1, level), F.col("branches")) if level else F.lit("")
+        deep_enough = pages.filter(F.size("segments") > level)
+        children = _join_spread(deep_enough, tree, ["host"]).select(
+            "host", "total", F.concat(parent, F.lit("/"), F.col("segments")[level]).alias("branch")
+        )
+        children = children.groupBy("host", "total", "branch").count()
+        common = (F.col("count") >= min_pages) & (F.col("count") >= min_share * F.col("total"))
+        grown = children.filter(common).groupBy("host").agg(F.collect_list("branch").alias("grown"))
+        more = F.concat("branches", F.coalesce("grown", F.array().cast("array<string>")))
+        tree = tree.join(grown, "host", "left").select("host", "total", more.alias("branches"))
+    tree = write_table(tree, new_run_dir(spark, "path-tree"))
+    rest = F.when(F.size("segments") > levels, "/**").otherwise("")
+    template = F.concat(_walk(F.slice("segments", 1, levels), F.col("branches")), rest)
+    return _join_spread(pages, tree, ["host"]).select(*urls.columns, template.alias("template"))
+
+
 def judge_templates(
     labelled: DataFrame, smoothing: float, max_bad: float, similar: float
 ) -> DataFrame:
     """(host, template, bad_share, verdict) of templates with labelled pages.
 
     ``labelled`` has host, template and bad (0 or 1). Branches within
-    ``similar`` standard errors of the share of their host and depth are merged.
+    ``similar`` standard errors of their siblings' common share are merged.
     """
     counts = labelled.groupBy("host", "template").agg(F.count("bad").alias("n"), F.sum("bad").alias("bad"))
-    depth = F.size(F.split("template", "/")).alias("depth")
-    branches = counts.select("*", depth)
-    common = branches.groupBy("host", "depth").agg(
+    # "/en/news/*" and "/en/about/*" are siblings under "/en/*/*".
+    above = F.regexp_replace("template", r"/[^/]*[^/*][^/]*((?:/\*+)*)$", "/*$1")
+    branches = counts.withColumn("above", above)
+    common = branches.groupBy("host", "above").agg(
         F.sum("n").alias("all_n"), F.sum("bad").alias("all_bad")
     )
     total = counts.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).first()
@@ -98,7 +122,7 @@ def judge_templates(
     n, bad = (F.when(merged, F.col("all_" + c)).otherwise(F.col(c)) for c in ("n", "bad"))
     smoothed = (bad + smoothing * prior) / (n + smoothing)
     return (
-        branches.join(common, ["host", "depth"])
+        branches.join(common, ["host", "above"])
         .select("host", "template", smoothed.alias("bad_share"))
         .withColumn("verdict", F.when(F.col("bad_share") > max_bad, BLOCK).otherwise(ALLOW))
     )
@@ -115,6 +139,7 @@ def judge_urls(
     similar: float = 2.0,
     min_share: float = 0.02,
     min_pages: int = 5,
+    levels: int = 4,
 ) -> DataFrame:
     """Judge every page: ``id_col``, host, path, rule, verdict, template, bad_share.
 
@@ -122,8 +147,8 @@ def judge_urls(
     maps texts such as ``example.org/de/`` to ``allow`` or ``block``. A null
     address, or one without ``://``, has an empty host and path. Where no rule
     fits and the template has no labelled page, the verdict is ``allow``. Every
-    input row is returned once, repeated ids and null ids too. Other columns
-    are not read.
+    input row is returned once, repeated ids and null ids too. An empty table
+    gives an empty one. Other columns are not read.
     """
     parse = lambda df, url, *more: df.select(
         *more, url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path")
@@ -131,13 +156,12 @@ def judge_urls(
     urls = parse(pages, url_col, F.col(id_col).alias("id"), F.lit(None).cast("int").alias("bad"))
     known = parse(labels.dropna(subset=["bad"]), "url", F.lit(None).cast("long").alias("id"), F.col("bad").cast("int").alias("bad"))
     both = urls.withColumn("page", F.lit(True)).unionByName(known.withColumn("page", F.lit(False)))
-    named = with_template(both, min_share, min_pages)
+    named = with_template(both, min_share, min_pages, levels)
     judged = judge_templates(named.filter("not page"), smoothing, max_bad, similar)
     judged = judged.withColumnRenamed("verdict", "learned")
     rule, verdict = _first_fitting(rules)
     return (
-        named.filter("page")
-        .join(judged, ["host", "template"], "left")
+        _join_spread(named.filter("page"), judged, ["host", "template"])
         .select(
             F.col("id").alias(id_col),
             "host",

@@ -167,6 +167,22 @@ def test_templates_and_rules(spark):
     assert (found[902].rule, found[903].rule, found[903].verdict) == (None, "x.org/a", "allow")
 
 
+def test_segments_count_under_their_own_parent(spark):
+    paths = [f"/{top}/x/{i}" for top in "ab" for i in range(40)]  # bad below /b/x alone
+    paths += [f"/c/{'x' if i < 2 else i}/{i}" for i in range(40)]  # x is a rare value below /c
+    paths += ["", "/", "/a/x/1/2/3/4"]
+    urls = [(i, "http://one.example" + path) for i, path in enumerate(paths)]
+    pages = spark.createDataFrame(urls, "page_id long, url string")
+    labels = pages.filter("page_id % 2 = 0").select("url", F.col("url").contains("/b/").cast("int").alias("bad"))
+    found = {r.path: r for r in judge_urls(pages, labels, {}).collect()}
+    assert (found["/a/x/5"].template, found["/a/x/5"].verdict) == ("/a/x/*", "allow")
+    assert (found["/b/x/5"].template, found["/b/x/5"].verdict) == ("/b/x/*", "block")
+    assert found["/c/x/1"].template == "/c/*/*"
+    assert found["/a/x/1/2/3/4"].template == "/a/x/*/*/**"
+    assert found[""].template == found["/"].template == "/*"
+    assert judge_urls(pages.limit(0), labels.limit(0), {}).count() == 0
+
+
 @pytest.mark.parametrize("window, similarity", [(20, 0.8), (9, 0.7)])
 def test_some_seed_survives_every_replacement(window, similarity):
     masks = seed_masks(window, similarity)
