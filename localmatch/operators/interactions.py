@@ -151,12 +151,16 @@ def requests_with_activity(bookings: DataFrame, logs: DataFrame) -> DataFrame:
     The provider must be named with the booking's provider id written as
     decimal text. A booking without a match gives one row with null log.
     """
-    pid_logs = activity_provider_ids(logs).filter(F.col("provider_text").isNotNull())
+    _, provider_text = provider_id_fields(F.col("metadata"))
     log_side = (
-        distinct_logs(logs)
-        .select(F.col("id").alias("log_id"), F.col("user_id").alias("_uid"), "metadata")
-        .join(pid_logs.select("log_id", "provider_text"), "log_id")
-        .filter(F.col("_uid").isNotNull())
+        distinct_logs(logs.filter("id is not null and user_id is not null"))
+        .select(
+            F.col("id").alias("log_id"),
+            F.col("user_id").alias("_uid"),
+            "metadata",
+            provider_text.alias("provider_text"),
+        )
+        .filter(F.col("provider_text").isNotNull())
     )
     b = bookings.select(
         F.col("id").alias("booking_id"),
