@@ -95,6 +95,41 @@ def test_top_k_similar_equals_brute_force(spark, cosine, exclude_self, min_score
         assert [rid for _, rid in sorted(got_map.get(lid, []))] == want
 
 
+@pytest.fixture
+def spread_out(spark):
+    """Small groups stay in shuffle partitions of their own, as large ones do."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.unset(name)
+
+
+def test_top_k_similar_meets_every_block_pair(spark, spread_out):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(120, 6))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vec array<double>")
+    found = top_k_similar(df, df.select("*"), 4, block_rows=25).collect()
+    got = {(r["left_id"], r["rank"]): r["right_id"] for r in found}
+    best = np.argsort(-(vectors @ vectors.T), axis=1)[:, :4]
+    assert got == {(i, n + 1): best[i, n] for i in range(120) for n in range(4)}
+
+
+def test_sparse_top_k_spans_several_tiles(spark):
+    rng = np.random.default_rng(6)
+    dense = rng.random((5000, 30)) * (rng.random((5000, 30)) < 0.2)
+    rows = [(i, np.flatnonzero(v).tolist(), v[v > 0].tolist()) for i, v in enumerate(dense)]
+    df = spark.createDataFrame(rows, "id long, idx array<int>, val array<double>")
+    some = df.filter("id % 50 = 0")
+    found = top_k_similar(some, df, 3, dim=30, min_score=0.1, exclude_self=True).collect()
+    got = {}
+    for r in sorted(found, key=lambda r: r["rank"]):
+        got.setdefault(r["left_id"], []).append(r["right_id"])
+    scores = np.round(dense @ dense.T, 12)
+    for i in range(0, 5000, 50):
+        order = [j for j in np.lexsort((np.arange(5000), -scores[i])) if j != i and scores[i, j] > 0.1]
+        assert got.get(i, []) == order[:3]
+
+
 def test_rank_page_equals_full_sort(spark):
     rng = random.Random(3)
     rows = []
