@@ -1,4 +1,4 @@
-"""Per-request ranking and paging of scored candidates, and nearest-k selection."""
+"""Per-request ranking and paging of scored candidates."""
 
 from __future__ import annotations
 
@@ -70,16 +70,3 @@ def rank_page(
         .filter((F.col("rank") > F.col(offset)) & (F.col("rank") <= bound))
     )
     return stage2.drop("_sub", "_r1", "_n1").withColumn("total", F.col("total").cast("bigint"))
-
-
-def nearest_k(pairs: DataFrame, k: int, key: str = "request_id",
-              distance: str = "distance_km", tiebreak: str = "provider_id") -> DataFrame:
-    """The ``k`` nearest candidates per request, numbered by ``position`` from 1.
-
-    ``k`` is a literal, so Spark plans a group-limited window: each task
-    keeps at most ``k`` rows per request before the final sort.
-    """
-    w = Window.partitionBy(key).orderBy(F.col(distance), F.col(tiebreak))
-    return pairs.withColumn("position", F.row_number().over(w).cast("int")).filter(
-        F.col("position") <= k
-    )

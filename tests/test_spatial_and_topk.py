@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from localmatch.functions.geo import cosine_law_km, geodesic_km, haversine_km
 from localmatch.operators.radius import radius_join
 from localmatch.operators.ranking import rank_page
+from localmatch.operators import nearest
+from localmatch.operators.geocode import reverse_geocode
+from localmatch.operators.nearest import nearest_points
 from localmatch.operators.similarity import top_k_similar
 
 
@@ -152,3 +155,59 @@ def test_rank_page_equals_full_sort(spark):
             if off < rank <= off + lim:
                 expected[(req, rank)] = (r[1], len(items))
     assert got == expected
+
+
+def _km(a, b):
+    (lat1, lng1), (lat2, lng2) = (map(math.radians, p) for p in (a, b))
+    h = math.sin((lat2 - lat1) / 2) ** 2 + math.cos(lat1) * math.cos(lat2) * math.sin((lng2 - lng1) / 2) ** 2
+    return 2 * 6371.0088 * math.asin(math.sqrt(min(1.0, h)))
+
+
+def test_nearest_points_equal_brute_force(spark, spread_out):
+    rng = random.Random(11)
+    centres = [(40.7, -74.0, 0.05), (40.7, -74.0, 0.002), (0.0, 179.99, 0.05), (89.95, 10.0, 0.04), (-33.9, 151.2, 1.0)]
+    some = lambda: (lambda c: (c[0] + rng.uniform(-c[2], c[2]), (c[1] + rng.uniform(-c[2], c[2]) + 180) % 360 - 180))(
+        rng.choice(centres))
+    points = [some() for _ in range(900)]
+    points[10:40] = [points[9]] * 30  # ties at one spot
+    asked = [(*some(), rng.choice([1, 5, 100])) for _ in range(80)] + [(*points[9], 10)]
+    rq = spark.createDataFrame([(i, *r) for i, r in enumerate(asked)], "request_id long, lat double, lng double, radius int")
+    pv = spark.createDataFrame([(i, *p) for i, p in enumerate(points)], "provider_id long, latitude double, longitude double")
+    got = {}
+    for r in nearest_points(rq, pv, 7, F.col("radius"), tiebreak="provider_id").orderBy("position").collect():
+        got.setdefault(r["request_id"], []).append(r["provider_id"])
+    for i, (lat, lng, radius) in enumerate(asked):
+        near = sorted((round(_km((lat, lng), p), 9), n) for n, p in enumerate(points))
+        assert got.get(i, []) == [n for km, n in near if km <= radius][:7]
+
+
+def test_nearest_points_are_picked_without_pairing_a_crowd(spark):
+    """A request meets the points around it, not all those in its radius."""
+    pv = spark.range(40_000).selectExpr("id provider_id", "40 + (id % 200) / 400 latitude", "-74 + (id div 200) / 400 longitude")
+    rq = spark.createDataFrame([(1, 40.2, -73.8, 100)], "request_id long, lat double, lng double, radius int")
+    seen = spark.sparkContext.accumulator(0)
+    pick = nearest._pick
+
+    def counted(*args):
+        run = pick(*args)
+
+        def count(left, right):
+            seen.add(right.num_rows)
+            return run(left, right)
+
+        return count
+
+    nearest._pick = counted
+    try:
+        assert nearest_points(rq, pv, 5, F.col("radius"), tiebreak="provider_id").count() == 5
+    finally:
+        nearest._pick = pick
+    assert 5 <= seen.value < 400
+
+
+def test_reverse_geocode_breaks_ties_by_address(spark):
+    points = spark.createDataFrame([(1, 10.0, 20.0), (2, 50.0, 20.0)], "request_id long, lat double, lng double")
+    places = [("b", "X", 10.001, 20.0), ("a", None, 10.001, 20.0), ("a", "Y", 10.001, 20.0), ("0", "X", 10.002, 20.0)]
+    places = spark.createDataFrame(places * 3, "address string, country string, lat double, lng double")
+    found = {r["request_id"]: (r["success"], r["address"], r["country"]) for r in reverse_geocode(points, places).collect()}
+    assert found == {1: (True, "a", "Y"), 2: (False, None, None)}
