@@ -211,3 +211,13 @@ def test_reverse_geocode_breaks_ties_by_address(spark):
     places = spark.createDataFrame(places * 3, "address string, country string, lat double, lng double")
     found = {r["request_id"]: (r["success"], r["address"], r["country"]) for r in reverse_geocode(points, places).collect()}
     assert found == {1: (True, "a", "Y"), 2: (False, None, None)}
+
+
+def test_blocks_copy_few_rows():
+    from localmatch.operators.similarity import _blocks
+
+    left, right = _blocks(2_500_000, 600_000, 524_288, 12)
+    assert left >= 5 and right >= 2 and left * right >= 12
+    assert 2_500_000 * right + 600_000 * left < 4 * 3_100_000
+    assert _blocks(10, 10, 524_288, 12) == (1, 1)
+    assert _blocks(120, 120, 25, 4) == (5, 5)
