@@ -26,6 +26,12 @@ from localmatch.streaming.sinks import BatchSink, read_table_stream
 CHUNK_ROWS = 1 << 16
 
 
+def with_place(log: DataFrame) -> DataFrame:
+    """The streamed log with each row's file and number in it; files are in order of arrival, then of name."""
+    file = F.struct("_metadata.file_modification_time", "_metadata.file_path").alias("_file")
+    return log.select("ts", "status", "latency_s", file, F.col("_metadata.row_index").alias("_row"))
+
+
 def keep_on_time(batch: DataFrame, previous_max_us: int | None, delay_minutes: int) -> DataFrame:
     """Rows of a batch not later than ``delay_minutes`` behind any earlier row.
 
@@ -55,7 +61,7 @@ def keep_on_time(batch: DataFrame, previous_max_us: int | None, delay_minutes: i
 
 
 def request_metrics_stream(spark: SparkSession, tables_dir: str, out_dir: str,
-                           delay_minutes: int = 10, files_per_batch: int = 1) -> DataFrame:
+                           delay_minutes: int = 10, files_per_batch: int | None = None) -> DataFrame:
     """Run the log stream until drained and return the metrics of every window."""
     minutes_sink = BatchSink(spark, os.path.join(out_dir, "minutes"))
     progress = BatchSink(spark, os.path.join(out_dir, "progress"))
@@ -79,6 +85,8 @@ def request_metrics_stream(spark: SparkSession, tables_dir: str, out_dir: str,
             final_to = new_max // per_minute_us - delay
             final_from = None if prev_max is None else prev_max // per_minute_us - delay
             all_minutes = minutes_sink.read()
+            if final_from is not None:
+                all_minutes = all_minutes.filter(F.col("minute") > final_from - metrics.WINDOW_MINUTES)
             sums = metrics.to_windows(
                 all_minutes.groupBy("minute").agg(
                     *[F.sum(c).alias(c) for c in all_minutes.columns if c != "minute"]
@@ -93,13 +101,7 @@ def request_metrics_stream(spark: SparkSession, tables_dir: str, out_dir: str,
             batch_id,
         )
 
-    stream = read_table_stream(spark, tables_dir, "request_log", REQUEST_LOG, files_per_batch).select(
-        "ts",
-        "status",
-        "latency_s",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.row_index").alias("_row"),
-    )
+    stream = with_place(read_table_stream(spark, tables_dir, "request_log", REQUEST_LOG, files_per_batch))
     query = (
         stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))

@@ -20,14 +20,22 @@ from pyspark.sql import types as T
 from localmatch.sources.tables import table_path
 
 
+#: New files are handled together up to this size, so that many small ones don't each cost a batch.
+BATCH_BYTES = 1 << 30
+
+
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType,
-                      files_per_batch: int = 1) -> DataFrame:
-    """A file stream over table ``name`` in ``tables_dir``: one file, or a folder of part files."""
+                      files_per_batch: int | None = None) -> DataFrame:
+    """A file stream over table ``name`` in ``tables_dir``: one file, or a folder of part files.
+
+    A batch takes up to ``BATCH_BYTES`` of files, or the given number of them.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
     # A plain path has to be a folder; a pattern, here of one letter, may also be a file.
     path = table_path(tables_dir, name)
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*limit)
         .parquet(f"{path[:-1]}[{path[-1]}]")
     )
 
