@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from localmatch.operators import metrics
 from localmatch.sources.schemas import REQUEST_LOG
-from localmatch.streaming.request_metrics import keep_on_time
+from localmatch.streaming.request_metrics import keep_on_time, with_place
 from localmatch.streaming.sinks import BatchSink, read_table_stream
 
 RUNS_SCHEMA = "rule string, start long, last long, announced boolean"
@@ -134,12 +134,11 @@ class AlertStream:
         values = ["requests", "errors", *metrics.BUCKET_COLUMNS]
         return windows.groupBy("_end").agg(*(F.sum(c).alias(c) for c in values))
 
-    def run(self, tables_dir: str, files_per_batch: int = 1) -> None:
+    def run(self, tables_dir: str, files_per_batch: int | None = None) -> None:
         """Read all log files that have arrived since the last run."""
         log = read_table_stream(self.spark, tables_dir, "request_log", REQUEST_LOG, files_per_batch)
-        place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
         query = (
-            log.select("ts", "status", "latency_s", *place)
+            with_place(log)
             .writeStream.foreachBatch(self.handle)
             .option("checkpointLocation", os.path.join(self.out_dir, "checkpoint"))
             .trigger(availableNow=True)

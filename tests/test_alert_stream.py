@@ -90,6 +90,19 @@ def test_late_rows_are_dropped_whatever_the_batches(spark, tmp_path):
     assert results[0] == results[1] == (rows_of(metrics.slo_alerts(log)), rows_of(metrics.request_rate(log)))
 
 
+@pytest.mark.parametrize(("files_per_batch", "last"), [(None, 0), (1, 4)])
+def test_small_files_share_a_batch_and_late_rows_stay_out(spark, tmp_path, files_per_batch, last):
+    rows = made_up_log()
+    late = [(at(15 + i / 10), "error", 9.0) for i in range(50)]
+    mixed = [*rows[:220], *late, *rows[220:]]
+    for number, (a, b) in enumerate([(0, 100), (100, 225), (225, 240), (240, 280), (280, len(mixed))]):
+        add_file(spark, tmp_path, number, mixed[a:b])
+    stream = AlertStream(spark, str(tmp_path / "out"))
+    stream.run(str(tmp_path), files_per_batch)
+    assert stream._progress.last_batch() == last
+    assert rows_of(stream.alerts()) == rows_of(metrics.slo_alerts(spark.createDataFrame(rows, SCHEMA)))
+
+
 def test_stored_log_without_late_rows_gives_the_batch_alerts(spark, sf001, tmp_path):
     log = Tables(spark, sf001).request_log
     stream = AlertStream(spark, str(tmp_path / "out"), delay_minutes=100_000)
