@@ -80,7 +80,7 @@ def apply_changes(state: DataFrame, changes: DataFrame) -> tuple[DataFrame, Data
 
 
 def maintain_provider_features(spark: SparkSession, tables_dir: str, out_dir: str,
-                               files_per_batch: int = 1) -> VersionedTable:
+                               files_per_batch: int | None = None) -> VersionedTable:
     """Run the change stream until drained; returns the store of published versions."""
     t = Tables(spark, tables_dir)
     store = VersionedTable(spark, os.path.join(out_dir, "store"))
