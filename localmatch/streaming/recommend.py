@@ -30,7 +30,7 @@ VALIDATED_COLUMNS = ["request_id", "lat", "lng", "category", "radius", "limit",
 
 def recommend_stream(spark: SparkSession, tables_dir: str, out_dir: str,
                      as_of: dt.datetime = DEFAULT_AS_OF, enabled: bool = False,
-                     files_per_batch: int = 1) -> tuple[BatchSink, BatchSink]:
+                     files_per_batch: int | None = None) -> tuple[BatchSink, BatchSink]:
     """Run the request stream until drained; returns the (answers, rejected) sinks.
 
     ``out_dir`` holds the checkpoint, the stored provider side and both
