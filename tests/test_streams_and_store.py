@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
 import pytest
@@ -86,6 +87,16 @@ def test_versioned_model_store(spark, sf0001):
     assert mt.save_model(store, model) == 3
 
 
+def test_a_saved_model_is_computed_once(spark):
+    draw = F.udf(lambda: random.getrandbits(40), "long").asNondeterministic()
+    model = spark.range(20).select(F.lit("user").alias("kind"), draw().alias("id"),
+                                   F.array(F.lit(1.0).cast("float")).alias("factors"), F.lit(0.0).cast("float").alias("bias"))
+    store = VersionedTable(spark, os.path.join(fresh_dir(), "models"))
+    mt.save_model(store, model)
+    ids = lambda part: {r["id"] for r in store.read(part).collect()}
+    assert ids("factors") == ids("user_index")
+
+
 def test_partial_refresh_equals_full(spark, sf0001):
     t = Tables(spark, sf0001)
     store = VersionedTable(spark, os.path.join(fresh_dir(), "snap"))
