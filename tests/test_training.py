@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from localmatch.jobs import training as jobs
 from localmatch.operators import interactions as ia
+from localmatch.operators import training
 from localmatch.operators.training import TrainParams, train_factor_model
 from localmatch.plans import evaluation
 from localmatch.sources.store import VersionedTable
@@ -53,6 +54,34 @@ def test_comparison_publishes_the_better_model(tables, store):
     assert f"('weighted', {better})" in store.versions().first().params
 
 
+def test_many_pairs_are_fitted_one_group_at_a_time(spark, monkeypatch):
+    running, most = [], []
+    fit = training.ALS.fit
+
+    def watched(solver, pairs):
+        running.append(solver)
+        most.append(len(running))
+        model = fit(solver, pairs)
+        running.remove(solver)
+        return model
+
+    monkeypatch.setattr(training.ALS, "fit", watched)
+    pairs = [(u, i) for u in range(12) for i in range(6) if (u + i) % 3]
+    matrix = spark.createDataFrame([(u, i, 1.0) for u, i in pairs], "user_idx int, item_idx int, weight double")
+    ids = [("user", u + 100, u) for u in range(13)] + [("item", i + 500, i) for i in range(7)]
+    index = spark.createDataFrame(ids, "kind string, id long, idx int")
+    params = TrainParams(components=8, group_components=2, epochs=2, tag_weight=0.0)
+    train = lambda: {(r.kind, r.id): r.factors for r in train_factor_model(matrix, index, matrix.limit(0), params).collect()}
+    together = train()
+    most.clear()
+    monkeypatch.setattr(training, "PAIRS_AT_ONCE", len(pairs))
+    alone = train()
+    assert most == [1, 1, 1, 1]
+    assert alone.keys() == together.keys() == {(kind, n) for kind, n, _ in ids}
+    assert all(alone[k] == pytest.approx(together[k], abs=1e-5) for k in alone)
+    assert alone["item", 506] == [0.0] * 8 and any(alone["user", 112])  # without pairs
+
+
 def test_nothing_is_saved_without_enough_data(tables, store):
     assert jobs.compare_weighted_training(tables, store, minimum=10**9).count() == 0
     assert jobs.suggest_providers(tables, store, minimum=10**9).count() == 0
