@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from localmatch.functions.geo import cosine_law_km, geodesic_km, haversine_km
-from localmatch.operators import nearest
+from localmatch.operators import nearest, text
 from localmatch.operators.geocode import reverse_geocode
 from localmatch.operators.nearest import nearest_points
 from localmatch.operators.radius import radius_join
@@ -221,3 +221,12 @@ def test_blocks_copy_few_rows():
     assert 2_500_000 * right + 600_000 * left < 4 * 3_100_000
     assert _blocks(10, 10, 524_288, 12) == (1, 1)
     assert _blocks(120, 120, 25, 4) == (5, 5)
+
+
+def test_few_services_are_weighted_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(text, "SERVICES_PER_TASK", 5)
+    corpus = spark.range(200).select(F.col("id").alias("service_id"), F.lit("repair of old pipes").alias("text"))
+    vectors, _ = text.service_vectors(corpus, text.TfidfParams(max_df=1.0))
+    rows = vectors.withColumn("task", F.spark_partition_id()).collect()
+    services = {task: {r.service_id for r in rows if r.task == task} for task in {r.task for r in rows}}
+    assert sum(map(len, services.values())) == 200 and max(map(len, services.values())) <= 20
