@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from localmatch.operators.interactions import activity_provider_ids, distinct_logs
+from localmatch.functions.json import provider_id_fields
+from localmatch.operators.interactions import distinct_logs
 from localmatch.sources.store import write_table
 from localmatch.sources.tables import Tables
 
@@ -31,7 +32,9 @@ REFERENCES = (
 def _values(t: Tables, table: str, column: str) -> DataFrame:
     """(id, value) of a referring column, one row for each id of the log."""
     if column == "metadata.provider_id":
-        return activity_provider_ids(t.activity_logs).select(F.col("log_id").alias("id"), F.col("provider_id").alias("value"))
+        # Copies are dropped once the id is read, so that the texts need not be sorted for it.
+        provider_id, _ = provider_id_fields(F.col("metadata"))
+        return distinct_logs(t.activity_logs.select("id", provider_id.alias("value")))
     rows = t.get(table)
     rows = distinct_logs(rows) if table == "activity_logs" else rows
     return rows.select("id", F.col(column).alias("value"))

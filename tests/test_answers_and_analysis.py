@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from localmatch.functions.geo import haversine_km, register_distance_function
+from localmatch.operators import references
 from localmatch.operators.geocode import backfill_locations
 from localmatch.operators.history import provider_history, providers_at
+from localmatch.operators.interactions import activity_provider_ids
 from localmatch.operators.requests import valid_requests
 from localmatch.plans import answers
 from localmatch.plans.content import recommend_content
@@ -103,3 +105,10 @@ def test_providers_at_a_time_are_one_row_each(spark, tables):
     assert before.exceptAll(same).isEmpty() and same.exceptAll(before).isEmpty()
     middle = providers_at(history, dt.datetime(2026, 10, 15))
     assert middle.count() == middle.select("id").distinct().count() > 0
+
+
+def test_log_texts_are_not_sorted_to_find_what_they_refer_to(spark, sf0001):
+    found = references._values(Tables(spark, sf0001), "activity_logs", "metadata.provider_id")
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+    expected = activity_provider_ids(Tables(spark, sf0001).activity_logs).select("log_id", "provider_id")
+    assert sorted(found.dropna().collect()) == sorted(expected.dropna().collect())
