@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from localmatch.functions.geo import cosine_law_km, geodesic_km, haversine_km
 from localmatch.operators import nearest, text
-from localmatch.operators.geocode import reverse_geocode
+from localmatch.operators.geocode import nearby_geodesic, reverse_geocode
 from localmatch.operators.nearest import nearest_points
 from localmatch.operators.radius import radius_join
 from localmatch.operators.ranking import rank_page
@@ -62,6 +62,28 @@ def test_grid_join_equals_brute_force(spark, method, fn):
     assert len(expected) > 100
 
 
+def test_nearby_points_are_listed_in_order_without_sorting_all_pairs(spark):
+    # Points on a pole itself are all at one place, in no certain order.
+    off_pole = lambda seed, n: [(lat, lng) for lat, lng in _points(seed, n) if abs(lat) < 90]
+    reqs = [(i, lat, lng) for i, (lat, lng) in enumerate(off_pole(1, 120))]
+    provs = [(1000 + i, lat, lng) for i, (lat, lng) in enumerate(off_pole(2, 3000))]
+    provs += [(i, reqs[i][1], reqs[i][2]) for i in range(50)] + [(900, *reqs[7][1:]), (901, 100.0, 45.0)]
+    rq = spark.createDataFrame(reqs, "request_id long, lat double, lng double")
+    pv = spark.createDataFrame(provs, "id long, latitude double, longitude double")
+    near = nearby_geodesic(rq, pv)
+    assert "Window" not in near._jdf.queryExecution().executedPlan().toString()
+    distance = geodesic_km("lat", "lng", "latitude", "longitude")
+    brute = rq.crossJoin(pv).withColumn("km", distance).filter("km <= 10").collect()
+    expected = {}
+    for row in sorted(brute, key=lambda r: (r["request_id"], round(r["km"], 9), r["id"])):
+        expected.setdefault(row["request_id"], []).append((row["id"], pytest.approx(row["km"], abs=1e-9)))
+    got = {}
+    for row in near.orderBy("request_id", "position").collect():
+        got.setdefault(row["request_id"], []).append((row["provider_id"], row["distance_km"]))
+        assert row["position"] == len(got[row["request_id"]])
+    assert got == expected and len(brute) > 200
+
+
 def test_salted_join_equals_unsalted(spark):
     rq = spark.createDataFrame([(i, 40.0 + i * 0.001, -74.0, 10) for i in range(30)],
                                "request_id long, lat double, lng double, radius int")
