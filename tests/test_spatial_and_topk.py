@@ -252,3 +252,14 @@ def test_few_services_are_weighted_in_one_task(spark, monkeypatch):
     rows = vectors.withColumn("task", F.spark_partition_id()).collect()
     services = {task: {r.service_id for r in rows if r.task == task} for task in {r.task for r in rows}}
     assert sum(map(len, services.values())) == 200 and max(map(len, services.values())) <= 20
+
+
+def test_wanted_services_are_compared_with_all(spark):
+    words = ["pipe", "leak", "tap", "boiler", "wire", "lamp", "paint", "wall"]
+    rows = [(i, " ".join(words[(i * a + a) % 8] for a in (1, 3, 5))) for i in range(40)]
+    corpus = spark.createDataFrame(rows, "service_id long, text string")
+    vectors, vocab = text.service_vectors(corpus, text.TfidfParams(max_df=1.0))
+    wanted = corpus.filter("service_id % 7 = 3").select("service_id")
+    every = text.similar_services(vectors, vocab).filter("service_id % 7 = 3").collect()
+    some = text.similar_services(vectors, vocab, wanted=wanted).collect()
+    assert sorted(some) == sorted(every) and len({r["similar_service_id"] % 7 for r in some}) > 1
